@@ -12,7 +12,7 @@ AT_BAT_ID_SEASON_DIVISOR = 10**12
 
 def season_of_game(g_id: Column | str = "g_id") -> Column:
     col = F.col(g_id) if isinstance(g_id, str) else g_id
-    return (col.cast("long") // F.lit(GAME_ID_SEASON_DIVISOR)).cast("int")
+    return F.call_function("div", col.cast("long"), F.lit(GAME_ID_SEASON_DIVISOR)).cast("int")
 
 
 def as_text(column: Column | str) -> Column:
