@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    joined = left.join(renamed, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_r_{k}" for k in keys])
+
+
 def exact_median(
     df: DataFrame, group_by: list[str], value: str, name: str = "median", count_name: str = "n",
     accuracy: int = DEFAULT_ACCURACY,
@@ -35,7 +43,7 @@ def exact_median(
     )
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     picked = (
-        vals.join(bounds, group_by)
+        _join_null_safe(vals, bounds, group_by)
         .groupBy(*group_by, "_n", "_k1", "_k2")
         .agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
@@ -55,7 +63,7 @@ def exact_median(
     )
     missed = picked.where(~F.col("_ok")).select(*group_by)
     fallback = (
-        vals.join(missed, group_by, "left_semi")
+        _join_null_safe(vals, missed, group_by, "left_semi")
         .groupBy(*group_by)
         .agg(F.count(F.lit(1)).alias(count_name), F.median("_v").alias(name))
     )
