@@ -16,6 +16,7 @@ from pitchyard.plans.inputs import (
     at_bats_with_pitch_counts,
     current_at_bats,
     current_games,
+    games_lookup,
     pitch_counts,
 )
 from pitchyard.plans.jobs import feed_job
@@ -187,6 +188,46 @@ def pitches_per_game(at_bats: DataFrame, pitch_log: DataFrame, game_log: DataFra
     )
 
 
+def pitcher_appearances(at_bats: DataFrame, pitch_log: DataFrame, game_log: DataFrame) -> DataFrame:
+    """(pitcher_id, g_id, n_pitches, game_date) per pitcher appearance; game_date NULL when unknown."""
+    thrown = (
+        at_bats_with_pitch_counts(at_bats, pitch_log)
+        .where(F.col("pitcher_id").isNotNull())
+        .groupBy("pitcher_id", "g_id")
+        .agg(F.sum("n_pitches").cast("long").alias("n_pitches"))
+    )
+    return thrown.join(games_lookup(game_log, ["g_id", "game_date"]), "g_id", "left")
+
+
+def pitcher_game_workload(at_bats: DataFrame, pitch_log: DataFrame, game_log: DataFrame) -> DataFrame:
+    """Pitches per pitcher appearance and days of rest since the pitcher's previous game day.
+
+    The window runs per pitcher over appearances, whose number is bounded by the games played.
+    """
+    app = pitcher_appearances(at_bats, pitch_log, game_log)
+    earlier = Window.partitionBy("pitcher_id").orderBy(F.unix_date("game_date")).rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    previous = F.max("game_date").over(earlier)
+    return app.select(
+        "pitcher_id", "g_id", "game_date", "n_pitches",
+        F.when(F.col("game_date").isNotNull(), F.datediff("game_date", previous)).cast("int").alias("days_rest"),
+    )
+
+
+def rolling_pitch_load(
+    at_bats: DataFrame, pitch_log: DataFrame, game_log: DataFrame, days: int = 7
+) -> DataFrame:
+    """Pitches and appearances over the ``days`` days ending on each appearance's game date."""
+    app = pitcher_appearances(at_bats, pitch_log, game_log).where(F.col("game_date").isNotNull())
+    span = Window.partitionBy("pitcher_id").orderBy(F.unix_date("game_date")).rangeBetween(-(days - 1), 0)
+    return app.select(
+        "pitcher_id", "g_id", "game_date",
+        F.sum("n_pitches").over(span).cast("long").alias("pitches_7d"),
+        F.count(F.lit(1)).over(span).alias("appearances_7d"),
+    )
+
+
 batter_hits_by_id_job = feed_job(batter_hits_by_id, "at_bats")
 hit_leaders_by_season_job = feed_job(hit_leaders_by_season, "at_bats")
 strikeout_leaders_job = feed_job(strikeout_leaders, "at_bats")
@@ -200,6 +241,8 @@ pitcher_season_summary_job = feed_job(pitcher_season_summary, "at_bats", "pitch_
 batter_season_summary_job = feed_job(batter_season_summary, "at_bats", "pitch_log")
 team_pitches_seen_job = feed_job(team_pitches_seen, "at_bats", "pitch_log", "game_log")
 pitches_per_game_job = feed_job(pitches_per_game, "at_bats", "pitch_log", "game_log")
+pitcher_game_workload_job = feed_job(pitcher_game_workload, "at_bats", "pitch_log", "game_log")
+rolling_pitch_load_job = feed_job(rolling_pitch_load, "at_bats", "pitch_log", "game_log")
 
 
 _CTE = f"WITH {COMMON_CTES}"
@@ -296,3 +339,22 @@ SELECT cg.g_id, cg.home_team, cg.away_team, cg.game_date,
        CAST(COALESCE(pg.n_pitches, 0) AS BIGINT) AS n_pitches
 FROM cg LEFT JOIN pg USING (g_id)
 """
+
+_APPEARANCES = f"""{_CTE}, {_PER_AB},
+app AS (SELECT pitcher_id, g_id, CAST(COALESCE(SUM(pc.n), 0) AS BIGINT) AS n_pitches
+        FROM cab LEFT JOIN pc USING (ab_id) WHERE pitcher_id IS NOT NULL GROUP BY pitcher_id, g_id),
+a AS (SELECT app.*, cg.game_date FROM app LEFT JOIN cg USING (g_id))"""
+
+PITCHER_GAME_WORKLOAD_SQL = f"""{_APPEARANCES}
+SELECT pitcher_id, g_id, game_date, n_pitches,
+       CAST(game_date - (SELECT MAX(b.game_date) FROM a b
+                         WHERE b.pitcher_id = a.pitcher_id AND b.game_date < a.game_date) AS INTEGER) AS days_rest
+FROM a
+"""
+
+ROLLING_PITCH_LOAD_SQL = f"""{_APPEARANCES}
+SELECT pitcher_id, g_id, game_date, CAST(SUM(n_pitches) OVER w AS BIGINT) AS pitches_7d,
+       COUNT(*) OVER w AS appearances_7d
+FROM a WHERE game_date IS NOT NULL
+WINDOW w AS (PARTITION BY pitcher_id ORDER BY game_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -1,49 +1,3 @@
-import os
-import tempfile
-from pathlib import Path
+from spark_fixtures import odd, scratch_dir, sf0001, sf001, spark
 
-import pytest
-from pyspark.sql import SparkSession
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("pitchyard-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .config("spark.driver.memory", "4g")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-    yield session
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return str(data_root() / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return str(data_root() / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return str(data_root() / "odd")
-
-
-@pytest.fixture()
-def scratch_dir() -> str:
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+__all__ = ["odd", "scratch_dir", "sf0001", "sf001", "spark"]

@@ -16,6 +16,8 @@ CASES = {
     "batter_season_summary": (A.batter_season_summary_job, A.BATTER_SEASON_SUMMARY_SQL),
     "team_pitches_seen": (A.team_pitches_seen_job, A.TEAM_PITCHES_SEEN_SQL),
     "pitches_per_game": (A.pitches_per_game_job, A.PITCHES_PER_GAME_SQL),
+    "pitcher_game_workload": (A.pitcher_game_workload_job, A.PITCHER_GAME_WORKLOAD_SQL),
+    "rolling_pitch_load": (A.rolling_pitch_load_job, A.ROLLING_PITCH_LOAD_SQL),
 }
 
 
