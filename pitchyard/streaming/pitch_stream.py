@@ -28,6 +28,7 @@ from pitchyard import schemas
 from pitchyard.functions.codes import decode_pitch_result, decode_pitch_type
 from pitchyard.functions.dates import MICROS_PER_DAY, day_start_micros
 from pitchyard.plans.inputs import current_at_bats, current_games
+from pitchyard.storage import store
 
 INCREMENTAL_COLUMNS = [
     "ab_id", "pitch_num", "loaded_at", "g_id", "batter_id", "pitcher_id", "ab_result", "pitch_result", "pitch_type",
@@ -42,12 +43,6 @@ def pitch_stream(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a static lookup once and read it back, so micro-batches do not recompute it."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _batch_writer(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
@@ -72,7 +67,7 @@ def start_incremental_load(
 
     The current at-bats are stored once in ``lookup_dir`` and joined to each micro-batch.
     """
-    lookup = stored(
+    lookup = store(
         current_at_bats(at_bats).select("ab_id", "g_id", "batter_id", "pitcher_id", F.col("event").alias("ab_result")),
         lookup_dir,
     )
@@ -89,7 +84,7 @@ def start_pitch_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running pitch counts per (pitcher_id, pitch_type) of arriving pitches that have an at-bat."""
-    lookup = stored(current_at_bats(at_bats).select("ab_id", "pitcher_id"), lookup_dir)
+    lookup = store(current_at_bats(at_bats).select("ab_id", "pitcher_id"), lookup_dir)
     counts = pitch_stream(spark, landing).join(lookup, "ab_id").groupBy("pitcher_id", "pitch_type").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -127,7 +122,7 @@ def start_game_day_counts(
     days = current_at_bats(at_bats).select("ab_id", "g_id").join(
         current_games(game_log).select("g_id", "game_date"), "g_id"
     ).where(F.col("game_date").isNotNull())
-    lookup = stored(
+    lookup = store(
         days.select("ab_id", F.timestamp_micros(day_start_micros(F.col("game_date"))).alias("game_ts")), lookup_dir
     )
     counts = (
