@@ -20,11 +20,9 @@ from pitchyard.operators.ranking import global_position, ranked_counts
 from pitchyard.sources.raw import load_feeds
 
 
-def name_lookup(player_names: DataFrame, role: str) -> DataFrame:
-    """``(<role>_id, <role>_name)`` from the player list; a repeated id stays repeated."""
-    return player_names.select(
-        F.col("id").alias(f"{role}_id"), full_name("first_name", "last_name").alias(f"{role}_name")
-    )
+def full_names(player_names: DataFrame) -> DataFrame:
+    """``(id, full_name)`` from the player list; a repeated id stays repeated."""
+    return player_names.select("id", full_name("first_name", "last_name").alias("full_name"))
 
 
 def build_pitches(pitch_log: DataFrame, at_bats: DataFrame, player_names: DataFrame) -> DataFrame:
@@ -32,14 +30,17 @@ def build_pitches(pitch_log: DataFrame, at_bats: DataFrame, player_names: DataFr
 
     An at-bat without pitches keeps one row with NULL pitch fields; a pitch without an at-bat is
     dropped; an id listed n times in the player list multiplies rows n-fold. Names are looked up on
-    the at-bats before they are expanded to pitches (same rows, four times fewer lookups), and the
-    player list is broadcast only after its size is checked.
+    the at-bats before they are expanded to pitches (same rows, four times fewer lookups). The
+    player list is broadcast only after its size is checked, and both roles join the same
+    broadcast relation, so it is built once.
     """
-    names = sized_broadcast(player_names.select("id", "first_name", "last_name"))
+    names = sized_broadcast(full_names(player_names))
+    batter, pitcher = names.alias("b"), names.alias("p")
+    ab = at_bats.select("ab_id", "batter_id", "pitcher_id", "event", "g_id", "p_throw").alias("a")
     at_bat_rows = (
-        at_bats.select("ab_id", "batter_id", "pitcher_id", "event", "g_id", "p_throw")
-        .join(name_lookup(names, "batter"), "batter_id", "left")
-        .join(name_lookup(names, "pitcher"), "pitcher_id", "left")
+        ab.join(batter, F.col("a.batter_id") == F.col("b.id"), "left")
+        .join(pitcher, F.col("a.pitcher_id") == F.col("p.id"), "left")
+        .select("a.*", F.col("b.full_name").alias("batter_name"), F.col("p.full_name").alias("pitcher_name"))
     )
     pitches = pitch_log.select("ab_id", "code", "pitch_type")
     expanded = expand_left(at_bat_rows, pitches, "ab_id")

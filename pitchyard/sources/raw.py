@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ def conform(df: DataFrame, schema: T.StructType, source: str, required: list[str
     columns that are absent become typed NULLs. Extra columns are dropped.
     """
     required = [f.name for f in schema.fields] if required is None else required
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     present = {c.lower(): c for c in df.columns}
     missing = [c for c in required if c.lower() not in present]
     if missing:
@@ -41,14 +43,31 @@ def read_feed(spark: SparkSession, path: str, feed: str, required: list[str] | N
     return conform(spark.read.parquet(path), schemas.RAW_FEEDS[feed], path, required)
 
 
-@dataclass(frozen=True)
 class Feeds:
-    """The four raw feeds as DataFrames."""
+    """The four raw feeds of one folder, each read (and its schema checked) on first use."""
 
-    pitch_log: DataFrame
-    at_bats: DataFrame
-    game_log: DataFrame
-    player_names: DataFrame
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._spark = spark
+        self._dir = tables_dir
+
+    def _feed(self, name: str) -> DataFrame:
+        return read_feed(self._spark, feed_path(self._dir, name), name)
+
+    @cached_property
+    def pitch_log(self) -> DataFrame:
+        return self._feed("pitch_log")
+
+    @cached_property
+    def at_bats(self) -> DataFrame:
+        return self._feed("at_bats")
+
+    @cached_property
+    def game_log(self) -> DataFrame:
+        return self._feed("game_log")
+
+    @cached_property
+    def player_names(self) -> DataFrame:
+        return self._feed("player_names")
 
 
 def feed_path(tables_dir: str, feed: str) -> str:
@@ -56,5 +75,5 @@ def feed_path(tables_dir: str, feed: str) -> str:
 
 
 def load_feeds(spark: SparkSession, tables_dir: str) -> Feeds:
-    """Load every raw feed from ``<tables_dir>/<feed>.parquet``; scans stay lazy and prunable."""
-    return Feeds(**{f: read_feed(spark, feed_path(tables_dir, f), f) for f in schemas.RAW_FEEDS})
+    """The raw feeds under ``<tables_dir>/<feed>.parquet``; scans stay lazy and prunable."""
+    return Feeds(spark, tables_dir)
