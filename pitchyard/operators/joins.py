@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchyard.storage import new_work_dir, store
+
 # A lookup side is broadcast only when it has at most this many rows.
 BROADCAST_MAX_ROWS = 1_000_000
+# A join key with more rows than this on the large side is joined apart from the others.
+HOT_KEY_MIN_ROWS = 2_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -22,18 +26,46 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def expand_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Keys of ``df`` holding at least ``min_rows`` rows, stored as a small table.
+
+    Only the key column is read and counts are partially aggregated before the shuffle. There are
+    at most rows(df) / min_rows such keys, and the stored list is read back, so it is counted once.
+    """
+    found = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= min_rows).select(key)
+    return store(found, new_work_dir(df.sparkSession, "hot-keys"))
+
+
+def join_hot_aware(big: DataFrame, small: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """``big INNER JOIN small USING (key)`` that keeps a hot key of ``big`` out of any single task.
+
+    Rows of hot keys stay where they are and meet a broadcast of the few ``small`` rows of those
+    keys (checked small enough to broadcast); the other rows take a normal shuffle join. The
+    result is the same rows as the plain join.
+    """
+    hot = hot_keys(big, key, min_rows)
+    if hot.limit(1).count() == 0:
+        return big.join(small, key)
+    small_hot = small.join(F.broadcast(hot), key, "left_semi")
+    if not fits_broadcast(small_hot):
+        return big.join(small, key)
+    rest = big.join(F.broadcast(hot), key, "left_anti").join(small.join(F.broadcast(hot), key, "left_anti"), key)
+    hot_rows = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(small_hot), key)
+    return rest.unionByName(hot_rows)
+
+
+def expand_left(left: DataFrame, right: DataFrame, key: str, hot_key_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """``left LEFT JOIN right USING (key)``, written to survive a hot key on the right.
 
-    A plain left outer join cannot split the right side of a skewed key, so one task would receive
-    every right row of that key. Here the matching pairs come from an inner join, whose skewed
-    partitions adaptive execution splits, and the left rows without a match come from an anti join
-    against the distinct right keys (a hot key collapses to one row in the partial aggregate).
-    Output columns: the key, then the left columns, then the right columns.
+    A plain left outer join would send every right row of a hot key to one task. Here the
+    matching pairs come from a hot-key-aware inner join (``join_hot_aware``), and the left rows
+    without a match from an anti join against the distinct right keys (a hot key collapses to one
+    row in the partial aggregate). Output columns: the key, then the left columns, then the right
+    columns.
     """
     right_cols = [c for c in right.columns if c != key]
     left_cols = [c for c in left.columns if c != key]
-    matched = left.join(right, key, "inner")
+    matched = join_hot_aware(right, left, key, hot_key_rows)
     unmatched = left.join(right.select(key).distinct(), key, "left_anti").select(
         key, *left_cols, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
     )

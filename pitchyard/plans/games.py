@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchyard.functions.codes import TAKEN_CODES
 from pitchyard.functions.dates import MICROS_PER_DAY, day_start_micros, is_future, strict_date
+from pitchyard.operators.joins import join_hot_aware
 from pitchyard.operators.quantiles import exact_median
 from pitchyard.operators.versions import latest_version
 from pitchyard.plans.inputs import COMMON_CTES, current_at_bats, current_games, games_lookup, per_at_bat
@@ -176,7 +177,7 @@ def late_arrivals(pitch_log: DataFrame, at_bats: DataFrame, game_log: DataFrame)
         .withColumn("_day0", day_start_micros(F.col("game_date")))
     )
     late = (
-        arrivals.join(game_day, "ab_id")
+        join_hot_aware(arrivals, game_day, "ab_id")
         .withColumn("_delay", F.unix_micros("loaded_at") - F.col("_day0"))
         .where(F.col("_delay") > F.lit(LATE_AFTER_DAYS * MICROS_PER_DAY))
     )

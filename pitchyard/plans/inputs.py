@@ -18,7 +18,7 @@ from pitchyard.functions.codes import normalized_code, normalized_event
 from pitchyard.functions.dates import strict_date
 from pitchyard.functions.ids import season_of_game
 from pitchyard.operators.dedup import distinct_pitches
-from pitchyard.operators.joins import sized_broadcast
+from pitchyard.operators.joins import HOT_KEY_MIN_ROWS, join_hot_aware, sized_broadcast
 from pitchyard.operators.versions import latest_version
 
 # Games are one row per game; broadcast the current games when at most this many.
@@ -79,13 +79,16 @@ def at_bats_with_pitch_counts(at_bats: DataFrame, pitch_log: DataFrame) -> DataF
     )
 
 
-def pitches_with_at_bats(pitch_log: DataFrame, at_bats: DataFrame, at_bat_columns: list[str]) -> DataFrame:
+def pitches_with_at_bats(
+    pitch_log: DataFrame, at_bats: DataFrame, at_bat_columns: list[str], hot_key_rows: int = HOT_KEY_MIN_ROWS
+) -> DataFrame:
     """Distinct pitches joined to their current at-bat (pitches without one are dropped).
 
-    A pitch-level inner join: adaptive execution splits the hot at-bat's partition across tasks.
+    A pitch-level join: pitches of a hot at-bat meet a broadcast copy of that at-bat instead of
+    being shuffled into one task (``join_hot_aware``).
     """
     ab = current_at_bats(at_bats).select("ab_id", *[c for c in at_bat_columns if c != "ab_id"])
-    return clean_pitches(pitch_log).join(ab, "ab_id", "inner")
+    return join_hot_aware(clean_pitches(pitch_log), ab, "ab_id", hot_key_rows)
 
 
 # The same views stated as DuckDB SQL, for use as common table expressions in query oracles.
