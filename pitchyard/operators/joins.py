@@ -36,21 +36,25 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataF
     return store(found, new_work_dir(df.sparkSession, "hot-keys"))
 
 
-def join_hot_aware(big: DataFrame, small: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """``big INNER JOIN small USING (key)`` that keeps a hot key of ``big`` out of any single task.
+def join_hot_aware(
+    big: DataFrame, small: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, how: str = "inner"
+) -> DataFrame:
+    """``big JOIN small USING (key)`` (inner or left) that keeps a hot key of ``big`` out of any single task.
 
     Rows of hot keys stay where they are and meet a broadcast of the few ``small`` rows of those
     keys (checked small enough to broadcast); the other rows take a normal shuffle join. The
     result is the same rows as the plain join.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     hot = hot_keys(big, key, min_rows)
     if hot.limit(1).count() == 0:
-        return big.join(small, key)
+        return big.join(small, key, how)
     small_hot = small.join(F.broadcast(hot), key, "left_semi")
     if not fits_broadcast(small_hot):
-        return big.join(small, key)
-    rest = big.join(F.broadcast(hot), key, "left_anti").join(small.join(F.broadcast(hot), key, "left_anti"), key)
-    hot_rows = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(small_hot), key)
+        return big.join(small, key, how)
+    rest = big.join(F.broadcast(hot), key, "left_anti").join(small.join(F.broadcast(hot), key, "left_anti"), key, how)
+    hot_rows = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(small_hot), key, how)
     return rest.unionByName(hot_rows)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchyard.operators.joins import sized_broadcast
+
 # percentile_approx accuracy: its rank error is at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
 
@@ -25,7 +27,8 @@ def exact_median(
 
     The median is the middle value, or the mean of the two middle values when the count is even.
 
-    Pass 1 aggregates a mergeable quantile sketch per group and takes two approximate quantiles
+    One row of bounds per group is broadcast to the values (a few heavy groups hold most rows, so
+    a shuffle join on the group would not spread). Pass 1 aggregates a mergeable quantile sketch per group and takes two approximate quantiles
     that bracket the middle ranks. Pass 2 counts the values below the bracket and collects only
     the values inside it, about ``6 n / accuracy`` per group, from which the middle ranks are
     read exactly. A group whose bracket misses the middle (the sketch guarantee makes this
@@ -43,7 +46,7 @@ def exact_median(
     )
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     picked = (
-        _join_null_safe(vals, bounds, group_by)
+        _join_null_safe(vals, sized_broadcast(bounds), group_by)
         .groupBy(*group_by, "_n", "_k1", "_k2")
         .agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
@@ -61,7 +64,7 @@ def exact_median(
              + F.element_at("_mid", (F.col("_k2") - F.col("_below")).cast("int"))) / 2.0
         ).alias(name),
     )
-    missed = picked.where(~F.col("_ok")).select(*group_by)
+    missed = F.broadcast(picked.where(~F.col("_ok")).select(*group_by))
     fallback = (
         _join_null_safe(vals, missed, group_by, "left_semi")
         .groupBy(*group_by)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchyard.operators.joins import sized_broadcast
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -38,8 +40,8 @@ def competition_rank(
     """Add ``name`` = 1 + the number of rows in the same partition with a strictly better ``value``.
 
     The rank is computed on the histogram of (partition, value), whose size is bounded by the
-    number of distinct values rather than by the number of rows, and joined back. No task ever
-    holds a whole partition's rows.
+    number of distinct values rather than by the number of rows, and broadcast back (many rows
+    share a value, so a shuffle join on it would not spread). No task holds a whole partition's rows.
     """
     hist = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("_cnt"))
     ordering = F.col(value).desc() if descending else F.col(value).asc()
@@ -47,7 +49,7 @@ def competition_rank(
     ranks = hist.select(
         *partition_by, value, (F.coalesce(F.sum("_cnt").over(w), F.lit(0)) + 1).cast("int").alias(name)
     )
-    return df.join(ranks, [*partition_by, value])
+    return df.join(sized_broadcast(ranks), [*partition_by, value])
 
 
 def ranked_counts(df: DataFrame, keys: list[str], count_name: str = "n") -> DataFrame:

@@ -163,7 +163,7 @@ def batter_season_summary(at_bats: DataFrame, pitch_log: DataFrame) -> DataFrame
 
 def team_pitches_seen(at_bats: DataFrame, pitch_log: DataFrame, game_log: DataFrame) -> DataFrame:
     """At-bats and pitches seen per batting team and season (at-bats of unknown games are skipped)."""
-    games = current_games(game_log).select("g_id", "home_team", "away_team")
+    games = games_lookup(game_log, ["g_id", "home_team", "away_team"])
     return (
         at_bats_with_pitch_counts(at_bats, pitch_log)
         .join(games, "g_id", "inner")

@@ -3,7 +3,7 @@
 Queries that report per pitcher or per season aggregate the distinct pitches per at-bat first
 (``inputs.per_at_bat``) and only then join the at-bats, so a hot at-bat id reaches the join as a
 handful of pre-aggregated rows. Queries that must return individual pitches join at the pitch
-level, where adaptive execution splits skewed partitions of the inner join.
+level with ``join_hot_aware``: pitches of a hot at-bat meet a broadcast copy of that at-bat.
 """
 
 from __future__ import annotations
@@ -221,7 +221,7 @@ def pitch_sequence_transitions(pitch_log: DataFrame) -> DataFrame:
     """How often one pitch type follows another within an at-bat, and the share per preceding type."""
     pitches = clean_pitches(pitch_log).select("ab_id", "pitch_num", "ptype")
     clashes = pitches.groupBy("ab_id", "pitch_num").count().where("count > 1").select("ab_id").distinct()
-    ordered = pitches.join(clashes, "ab_id", "left_anti")
+    ordered = pitches.join(sized_broadcast(clashes), "ab_id", "left_anti")
     pairs = successor_pairs(ordered, "ab_id", "pitch_num", "ptype", names=("from_type", "to_type"))
     counted = pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("n"))
     return _with_share(counted, ["from_type"])

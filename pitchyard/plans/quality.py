@@ -21,7 +21,7 @@ from pitchyard.functions.codes import PITCH_RESULT_LABELS, PITCH_TYPE_LABELS
 from pitchyard.functions.dates import is_future, strict_date
 from pitchyard.functions.names import clean_name_part, full_name
 from pitchyard.operators.dedup import collapse_copies
-from pitchyard.operators.joins import sized_broadcast
+from pitchyard.operators.joins import join_hot_aware, sized_broadcast
 from pitchyard.plans.inputs import current_at_bats
 from pitchyard.plans.jobs import feed_job
 from pitchyard.plans.published import build_games, build_pitches
@@ -114,8 +114,8 @@ QUARANTINE_RULES = ["orphan", "no_code", "bad_code", "no_type", "bad_type", "bad
 def tag_bad_pitches(pitch_log: DataFrame, at_bats: DataFrame) -> DataFrame:
     """Every pitch row with ``reason`` = the first rule it breaks, or NULL when it is valid.
 
-    The orphan rule is a left join of the pitch rows (the preserved, possibly skewed side, which
-    adaptive execution may split) against the distinct at-bat ids.
+    The orphan rule is a left join of the pitch rows against the distinct at-bat ids; pitch rows
+    of a hot at-bat meet a broadcast copy of its flag instead of one task (``join_hot_aware``).
     """
     known = at_bats.select("ab_id").distinct().withColumn("_known", F.lit(True))
     reason = (
@@ -126,7 +126,8 @@ def tag_bad_pitches(pitch_log: DataFrame, at_bats: DataFrame) -> DataFrame:
         .when(~F.col("pitch_type").isin(*PITCH_TYPE_LABELS), "bad_type")
         .when(F.col("start_speed").isNotNull() & ~F.col("start_speed").between(40.0, 110.0), "bad_speed")
     )
-    return pitch_log.join(known, "ab_id", "left").select("ab_id", "pitch_num", "loaded_at", reason.alias("reason"))
+    tagged = join_hot_aware(pitch_log, known, "ab_id", how="left")
+    return tagged.select("ab_id", "pitch_num", "loaded_at", reason.alias("reason"))
 
 
 def write_quarantine(tagged: DataFrame, root: str) -> tuple[str, str]:
