@@ -22,10 +22,22 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is proven small; otherwise left to a shuffle join."""
+    """``df`` marked for broadcast when its row count is proven small; otherwise left to a shuffle join.
+
+    Meant for scans and cheap projections; a derived table goes through ``stored_broadcast``.
+    """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def stored_broadcast(df: DataFrame, label: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A derived table written once under the shared work folder, then broadcast if proven small.
+
+    Checking the size of an unstored aggregate would compute it twice; the stored copy is counted
+    and joined instead.
+    """
+    return sized_broadcast(store(df, new_work_dir(df.sparkSession, label)), max_rows)
+
+
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Keys of ``df`` holding at least ``min_rows`` rows, stored as a small table.
 
@@ -37,17 +49,19 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS) -> DataF
 
 
 def join_hot_aware(
-    big: DataFrame, small: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, how: str = "inner"
+    big: DataFrame, small: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, how: str = "inner",
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """``big JOIN small USING (key)`` (inner or left) that keeps a hot key of ``big`` out of any single task.
 
     Rows of hot keys stay where they are and meet a broadcast of the few ``small`` rows of those
     keys (checked small enough to broadcast); the other rows take a normal shuffle join. The
-    result is the same rows as the plain join.
+    result is the same rows as the plain join. ``hot_from`` is a cheaper relation with at least
+    as many rows per key as ``big`` (such as the raw rows before deduplication) to count keys on.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    hot = hot_keys(big, key, min_rows)
+    hot = hot_keys((hot_from if hot_from is not None else big).select(key), key, min_rows)
     if hot.limit(1).count() == 0:
         return big.join(small, key, how)
     small_hot = small.join(F.broadcast(hot), key, "left_semi")

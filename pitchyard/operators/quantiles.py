@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchyard.operators.joins import sized_broadcast
+from pitchyard.operators.joins import stored_broadcast
 
 # percentile_approx accuracy: its rank error is at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
@@ -46,7 +46,7 @@ def exact_median(
     )
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     picked = (
-        _join_null_safe(vals, sized_broadcast(bounds), group_by)
+        _join_null_safe(vals, stored_broadcast(bounds, "median-bounds"), group_by)
         .groupBy(*group_by, "_n", "_k1", "_k2")
         .agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
@@ -64,7 +64,7 @@ def exact_median(
              + F.element_at("_mid", (F.col("_k2") - F.col("_below")).cast("int"))) / 2.0
         ).alias(name),
     )
-    missed = F.broadcast(picked.where(~F.col("_ok")).select(*group_by))
+    missed = picked.where(~F.col("_ok")).select(*group_by)
     fallback = (
         _join_null_safe(vals, missed, group_by, "left_semi")
         .groupBy(*group_by)

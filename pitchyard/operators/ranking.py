@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchyard.operators.joins import sized_broadcast
+from pitchyard.operators.joins import stored_broadcast
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
@@ -49,7 +49,7 @@ def competition_rank(
     ranks = hist.select(
         *partition_by, value, (F.coalesce(F.sum("_cnt").over(w), F.lit(0)) + 1).cast("int").alias(name)
     )
-    return df.join(sized_broadcast(ranks), [*partition_by, value])
+    return df.join(stored_broadcast(ranks, "rank-histogram"), [*partition_by, value])
 
 
 def ranked_counts(df: DataFrame, keys: list[str], count_name: str = "n") -> DataFrame:

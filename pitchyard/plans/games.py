@@ -177,7 +177,7 @@ def late_arrivals(pitch_log: DataFrame, at_bats: DataFrame, game_log: DataFrame)
         .withColumn("_day0", day_start_micros(F.col("game_date")))
     )
     late = (
-        join_hot_aware(arrivals, game_day, "ab_id")
+        join_hot_aware(arrivals, game_day, "ab_id", hot_from=pitch_log)
         .withColumn("_delay", F.unix_micros("loaded_at") - F.col("_day0"))
         .where(F.col("_delay") > F.lit(LATE_AFTER_DAYS * MICROS_PER_DAY))
     )

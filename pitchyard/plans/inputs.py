@@ -18,7 +18,7 @@ from pitchyard.functions.codes import normalized_code, normalized_event
 from pitchyard.functions.dates import strict_date
 from pitchyard.functions.ids import season_of_game
 from pitchyard.operators.dedup import distinct_pitches
-from pitchyard.operators.joins import HOT_KEY_MIN_ROWS, join_hot_aware, sized_broadcast
+from pitchyard.operators.joins import HOT_KEY_MIN_ROWS, join_hot_aware, stored_broadcast
 from pitchyard.operators.versions import latest_version
 
 # Games are one row per game; broadcast the current games when at most this many.
@@ -47,8 +47,8 @@ def current_games(game_log: DataFrame) -> DataFrame:
 
 
 def games_lookup(game_log: DataFrame, columns: list[str]) -> DataFrame:
-    """Current games reduced to ``columns``, broadcast when their row count is proven small."""
-    return sized_broadcast(current_games(game_log).select(*columns), GAMES_BROADCAST_MAX_ROWS)
+    """Current games reduced to ``columns``, stored once and broadcast when proven small."""
+    return stored_broadcast(current_games(game_log).select(*columns), "games-lookup", GAMES_BROADCAST_MAX_ROWS)
 
 
 def clean_pitches(pitch_log: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def pitches_with_at_bats(
     being shuffled into one task (``join_hot_aware``).
     """
     ab = current_at_bats(at_bats).select("ab_id", *[c for c in at_bat_columns if c != "ab_id"])
-    return join_hot_aware(clean_pitches(pitch_log), ab, "ab_id", hot_key_rows)
+    return join_hot_aware(clean_pitches(pitch_log), ab, "ab_id", hot_key_rows, hot_from=pitch_log)
 
 
 # The same views stated as DuckDB SQL, for use as common table expressions in query oracles.

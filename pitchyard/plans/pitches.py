@@ -18,7 +18,7 @@ from pitchyard.functions.codes import (
     decode_pitch_type,
     normalized_code,
 )
-from pitchyard.operators.joins import sized_broadcast
+from pitchyard.operators.joins import stored_broadcast
 from pitchyard.operators.quantiles import exact_median
 from pitchyard.operators.sequences import successor_pairs
 from pitchyard.plans.inputs import (
@@ -221,7 +221,7 @@ def pitch_sequence_transitions(pitch_log: DataFrame) -> DataFrame:
     """How often one pitch type follows another within an at-bat, and the share per preceding type."""
     pitches = clean_pitches(pitch_log).select("ab_id", "pitch_num", "ptype")
     clashes = pitches.groupBy("ab_id", "pitch_num").count().where("count > 1").select("ab_id").distinct()
-    ordered = pitches.join(sized_broadcast(clashes), "ab_id", "left_anti")
+    ordered = pitches.join(stored_broadcast(clashes, "pitch-number-clashes"), "ab_id", "left_anti")
     pairs = successor_pairs(ordered, "ab_id", "pitch_num", "ptype", names=("from_type", "to_type"))
     counted = pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("n"))
     return _with_share(counted, ["from_type"])
@@ -242,7 +242,7 @@ def speed_outliers(pitch_log: DataFrame, at_bats: DataFrame, z: float = OUTLIER_
         .withColumnRenamed("pitch_type", "_type")
         .withColumnRenamed("pitcher_id", "_pitcher")
     )
-    stats = sized_broadcast(stats)
+    stats = stored_broadcast(stats, "speed-stats")
     cond = (pitches.pitcher_id == stats._pitcher) & pitches.pitch_type.eqNullSafe(stats._type)
     return (
         pitches.join(stats, cond)
