@@ -209,6 +209,34 @@ def umpire_called_strike_rate(pitch_log: DataFrame, at_bats: DataFrame, game_log
     )
 
 
+def umpire_zone_accuracy(pitch_log: DataFrame, at_bats: DataFrame, game_log: DataFrame) -> DataFrame:
+    """Per home-plate umpire: taken pitches with a known zone, and how many calls agree with it.
+
+    A call agrees when a called strike lies in zones 1-9 or a ball in zones 11-14. Counted per
+    at-bat first, then summed through at-bat and game.
+    """
+    in_zone, out_zone = F.col("zone").between(1, 9), F.col("zone").between(11, 14)
+    called, ball = F.col("code") == "C", F.col("code").isin("B", "*B")
+    per_ab = per_at_bat(
+        pitch_log,
+        n_taken=F.count_if(F.col("code").isin(*TAKEN_CODES) & (in_zone | out_zone)),
+        n_correct=F.count_if((called & in_zone) | (ball & out_zone)),
+        strikes_outside=F.count_if(called & out_zone),
+        balls_inside=F.count_if(ball & in_zone),
+    ).where(F.col("n_taken") > 0)
+    umpires = games_lookup(game_log, ["g_id", "umpire_HP"]).select(
+        "g_id", F.trim("umpire_HP").alias("umpire_HP")
+    ).where(F.col("umpire_HP").isNotNull() & (F.col("umpire_HP") != ""))
+    sums = ["n_taken", "n_correct", "strikes_outside", "balls_inside"]
+    return (
+        per_ab.join(current_at_bats(at_bats).select("ab_id", "g_id"), "ab_id")
+        .join(umpires, "g_id")
+        .groupBy("umpire_HP")
+        .agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+        .withColumn("accuracy", F.col("n_correct") / F.col("n_taken"))
+    )
+
+
 games_latest_job = feed_job(games_latest, "game_log")
 at_bats_latest_job = feed_job(at_bats_latest, "at_bats")
 team_standings_job = feed_job(team_standings, "game_log")
@@ -222,6 +250,7 @@ list_future_games_job = feed_job(list_future_games, "game_log")
 game_date_validation_job = feed_job(game_date_validation, "game_log")
 late_arrivals_job = feed_job(late_arrivals, "pitch_log", "at_bats", "game_log")
 umpire_called_strike_rate_job = feed_job(umpire_called_strike_rate, "pitch_log", "at_bats", "game_log")
+umpire_zone_accuracy_job = feed_job(umpire_zone_accuracy, "pitch_log", "at_bats", "game_log")
 
 
 _CTE = f"WITH {COMMON_CTES}"
@@ -330,3 +359,18 @@ FROM dp JOIN cab USING (ab_id) JOIN cg ON cab.g_id = cg.g_id
 WHERE dp.code IN ('B', '*B', 'C') AND cg.umpire_HP IS NOT NULL AND trim(cg.umpire_HP) <> ''
 GROUP BY 1
 """
+
+UMPIRE_ZONE_ACCURACY_SQL = f"""{_CTE},
+t AS (SELECT trim(cg.umpire_HP) AS umpire_HP, dp.code, dp.zone
+      FROM dp JOIN cab USING (ab_id) JOIN cg ON cab.g_id = cg.g_id
+      WHERE dp.code IN ('B', '*B', 'C') AND (dp.zone BETWEEN 1 AND 9 OR dp.zone BETWEEN 11 AND 14)
+        AND cg.umpire_HP IS NOT NULL AND trim(cg.umpire_HP) <> '')
+SELECT umpire_HP, COUNT(*) AS n_taken,
+       COUNT(*) FILTER (WHERE (code = 'C' AND zone BETWEEN 1 AND 9) OR (code IN ('B', '*B') AND zone BETWEEN 11 AND 14))
+         AS n_correct,
+       COUNT(*) FILTER (WHERE code = 'C' AND zone BETWEEN 11 AND 14) AS strikes_outside,
+       COUNT(*) FILTER (WHERE code IN ('B', '*B') AND zone BETWEEN 1 AND 9) AS balls_inside,
+       (COUNT(*) FILTER (WHERE (code = 'C' AND zone BETWEEN 1 AND 9) OR (code IN ('B', '*B') AND zone BETWEEN 11 AND 14)))::DOUBLE
+         / COUNT(*) AS accuracy
+FROM t GROUP BY umpire_HP
+"""

@@ -252,6 +252,40 @@ def speed_outliers(pitch_log: DataFrame, at_bats: DataFrame, z: float = OUTLIER_
     )
 
 
+# Location zones: 1-9 lie inside the strike zone, 11-14 outside it.
+IN_ZONE = (1, 9)
+OUT_ZONE = (11, 14)
+
+
+def _in(col: str, bounds: tuple[int, int]) -> Column:
+    return F.col(col).between(*bounds)
+
+
+def batter_plate_discipline(pitch_log: DataFrame, at_bats: DataFrame) -> DataFrame:
+    """Per batter: pitches seen inside and outside the zone, swings at each, and the swing and chase rates.
+
+    Counted per at-bat first, then summed per batter (rates are NULL when there is no such pitch).
+    """
+    swing = F.col("code").isin(*SWING_CODES)
+    per_ab = per_at_bat(
+        pitch_log,
+        n=F.count(F.lit(1)),
+        n_in_zone=F.count_if(_in("zone", IN_ZONE)),
+        n_out_zone=F.count_if(_in("zone", OUT_ZONE)),
+        zone_swings=F.count_if(swing & _in("zone", IN_ZONE)),
+        chases=F.count_if(swing & _in("zone", OUT_ZONE)),
+    )
+    ab = current_at_bats(at_bats).select("ab_id", "batter_id")
+    totals = per_ab.join(ab, "ab_id").groupBy("batter_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ["n", "n_in_zone", "n_out_zone", "zone_swings", "chases"]]
+    )
+    return totals.select(
+        "batter_id", F.col("n").alias("n_pitches"), "n_in_zone", "n_out_zone", "zone_swings", "chases",
+        (F.col("zone_swings") / F.nullif(F.col("n_in_zone"), F.lit(0))).alias("zone_swing_rate"),
+        (F.col("chases") / F.nullif(F.col("n_out_zone"), F.lit(0))).alias("chase_rate"),
+    )
+
+
 PITCH_FACT_COLUMNS = [
     "ab_id", "pitch_num", "pitch_type", "code", "start_speed", "px", "pz", "batter_id", "pitcher_id",
     "event", "p_throw", "stand", "top", "g_id", "season", "game_date", "home_team", "away_team",
@@ -297,6 +331,7 @@ count_state_outcomes_job = feed_job(count_state_outcomes, "pitch_log")
 first_pitch_strike_rate_job = feed_job(first_pitch_strike_rate, "pitch_log", "at_bats")
 pitch_sequence_transitions_job = feed_job(pitch_sequence_transitions, "pitch_log")
 speed_outliers_job = feed_job(speed_outliers, "pitch_log", "at_bats")
+batter_plate_discipline_job = feed_job(batter_plate_discipline, "pitch_log", "at_bats")
 
 
 _CTE = f"WITH {COMMON_CTES}"
@@ -412,3 +447,17 @@ SELECT pj.ab_id, pj.pitch_num, pj.ptype AS pitch_type, pj.code, pj.start_speed,
        cg.home_team, cg.away_team
 FROM pj LEFT JOIN cg ON pj.g_id = cg.g_id
 """
+
+BATTER_PLATE_DISCIPLINE_SQL = f"""{_CTE},
+c AS (SELECT batter_id, COUNT(*) AS n_pitches,
+             COUNT(*) FILTER (WHERE zone BETWEEN 1 AND 9) AS n_in_zone,
+             COUNT(*) FILTER (WHERE zone BETWEEN 11 AND 14) AS n_out_zone,
+             COUNT(*) FILTER (WHERE zone BETWEEN 1 AND 9 AND code IN ('S','W','F','T','L','M','Q','R','X','D','E'))
+               AS zone_swings,
+             COUNT(*) FILTER (WHERE zone BETWEEN 11 AND 14 AND code IN ('S','W','F','T','L','M','Q','R','X','D','E'))
+               AS chases
+      FROM pj GROUP BY batter_id)
+SELECT *, zone_swings::DOUBLE / NULLIF(n_in_zone, 0) AS zone_swing_rate,
+       chases::DOUBLE / NULLIF(n_out_zone, 0) AS chase_rate
+FROM c
+"""

@@ -17,6 +17,7 @@ CASES = {
     "game_date_validation": (G.game_date_validation_job, G.GAME_DATE_VALIDATION_SQL),
     "late_arrivals": (G.late_arrivals_job, G.LATE_ARRIVALS_SQL),
     "umpire_called_strike_rate": (G.umpire_called_strike_rate_job, G.UMPIRE_CALLED_STRIKE_RATE_SQL),
+    "umpire_zone_accuracy": (G.umpire_zone_accuracy_job, G.UMPIRE_ZONE_ACCURACY_SQL),
 }
 
 

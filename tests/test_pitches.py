@@ -17,6 +17,7 @@ CASES = {
     "first_pitch_strike_rate": (PT.first_pitch_strike_rate_job, PT.FIRST_PITCH_STRIKE_RATE_SQL),
     "pitch_sequence_transitions": (PT.pitch_sequence_transitions_job, PT.PITCH_SEQUENCE_TRANSITIONS_SQL),
     "speed_outliers": (PT.speed_outliers_job, PT.SPEED_OUTLIERS_SQL),
+    "batter_plate_discipline": (PT.batter_plate_discipline_job, PT.BATTER_PLATE_DISCIPLINE_SQL),
     "pitch_fact_table": (PT.pitch_fact_table_job, PT.PITCH_FACT_TABLE_SQL),
 }
 
