@@ -83,3 +83,21 @@ def test_name_cleanup_is_idempotent_and_normalises(spark):
     assert got[4] == ("Mary Ann", "Lee", "Mary Ann Lee")
     twice = Q.player_name_cleanup(once.drop("full_name"))
     assert {r.id: tuple(r)[1:] for r in twice.collect()} == got
+
+
+def test_quarantine_tags_the_first_broken_rule(spark):
+    at_bats = spark.createDataFrame([(1,)], "ab_id long")
+    rows = [
+        (9, 1, "Z", None, 0.1),     # orphan first, although every later rule breaks too
+        (1, 1, None, "FF", 90.0),   # no_code
+        (1, 2, "b", None, 90.0),    # bad_code before no_type
+        (1, 3, "B", None, 90.0),    # no_type
+        (1, 4, "B", " FF", 90.0),   # bad_type (padded)
+        (1, 5, "B", "FF", 199.9),   # bad_speed
+        (1, 6, "*B", "FF", None),   # valid: a missing speed is not bad
+    ]
+    pitch_log = spark.createDataFrame(rows, "ab_id long, pitch_num int, code string, pitch_type string, start_speed double")
+    pitch_log = pitch_log.selectExpr("*", "timestamp'2018-05-01 00:00:00' AS loaded_at")
+    got = {r.pitch_num if r.ab_id == 1 else 0: r.reason for r in Q.tag_bad_pitches(pitch_log, at_bats).collect()}
+    assert got == {0: "orphan", 1: "no_code", 2: "bad_code", 3: "no_type", 4: "bad_type", 5: "bad_speed", 6: None}
+    assert {r for r in got.values() if r} == set(Q.QUARANTINE_RULES)
