@@ -87,3 +87,9 @@ def normalized_event(column: Column | str = "event") -> Column:
     """An at-bat outcome trimmed and lower-cased, for comparison with 'hit', 'strikeout', …"""
     col = F.col(column) if isinstance(column, str) else column
     return F.lower(F.trim(col))
+
+
+def decode_sql(column: str, labels: dict[str, str]) -> str:
+    """The same decoding as a SQL CASE expression, for stating query results in SQL."""
+    cases = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in labels.items())
+    return f"CASE {column} {cases} ELSE {column} END"

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchyard.functions.codes import (
+    PITCH_RESULT_LABELS,
+    PITCH_TYPE_LABELS,
     SWING_CODES,
     WHIFF_CODES,
     decode_pitch_result,
     decode_pitch_type,
+    decode_sql,
     normalized_code,
 )
 from pitchyard.operators.joins import stored_broadcast
@@ -336,23 +339,10 @@ batter_plate_discipline_job = feed_job(batter_plate_discipline, "pitch_log", "at
 
 _CTE = f"WITH {COMMON_CTES}"
 
-DECODE_PITCH_CODES_SQL = """
+DECODE_PITCH_CODES_SQL = f"""
 SELECT ab_id, pitch_num,
-       CASE code
-         WHEN '*B' THEN 'Ball in dirt' WHEN 'B' THEN 'Ball' WHEN 'C' THEN 'Called Strike'
-         WHEN 'D' THEN 'In play, no out' WHEN 'E' THEN 'In play, runs' WHEN 'F' THEN 'Foul'
-         WHEN 'H' THEN 'Hit by pitch' WHEN 'I' THEN 'Intentional Ball' WHEN 'L' THEN 'Foul Bunt'
-         WHEN 'M' THEN 'Missed Bunt' WHEN 'P' THEN 'Pitchout' WHEN 'Q' THEN 'Swinging Pitchout'
-         WHEN 'R' THEN 'Foul Pitchout' WHEN 'S' THEN 'Swinging Strike' WHEN 'T' THEN 'Foul Tip'
-         WHEN 'W' THEN 'Swinging Strike (Blocked)' WHEN 'X' THEN 'In play, out(s)'
-         ELSE code END AS pitch_result,
-       CASE pitch_type
-         WHEN 'CH' THEN 'Changeup' WHEN 'CU' THEN 'Curveball' WHEN 'EP' THEN 'Eephus'
-         WHEN 'FC' THEN 'Cutter' WHEN 'FF' THEN 'Four-seam Fastball' WHEN 'FO' THEN 'Pitchout (also PO)'
-         WHEN 'FS' THEN 'Splitter' WHEN 'FT' THEN 'Two-seam Fastball' WHEN 'IN' THEN 'intentional ball'
-         WHEN 'KC' THEN 'Knuckle curve' WHEN 'KN' THEN 'Knuckleball' WHEN 'PO' THEN 'Pitchout (also FO)'
-         WHEN 'SC' THEN 'Screwball' WHEN 'SI' THEN 'Sinker' WHEN 'SL' THEN 'Slider' WHEN 'UN' THEN 'Unknown'
-         ELSE pitch_type END AS pitch_type
+       {decode_sql('code', PITCH_RESULT_LABELS)} AS pitch_result,
+       {decode_sql('pitch_type', PITCH_TYPE_LABELS)} AS pitch_type
 FROM pitch_log
 """
 

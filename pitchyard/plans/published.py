@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchyard import schemas
-from pitchyard.functions.codes import decode_pitch_result, decode_pitch_type
+from pitchyard.functions.codes import (
+    PITCH_RESULT_LABELS,
+    PITCH_TYPE_LABELS,
+    decode_pitch_result,
+    decode_pitch_type,
+    decode_sql,
+)
 from pitchyard.functions.ids import as_text
 from pitchyard.functions.names import full_name
 from pitchyard.operators.joins import expand_left, sized_broadcast
@@ -104,7 +110,7 @@ def batter_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # What the published pitches table holds, stated as SQL over the raw feeds.
-BUILD_PITCHES_SQL = """
+BUILD_PITCHES_SQL = f"""
 WITH names AS (
   SELECT id, first_name || ' ' || last_name AS full_name FROM player_names
 ),
@@ -121,21 +127,8 @@ SELECT CAST(ab.pitcher_id AS VARCHAR) AS pitcher_id,
        ab.event AS ab_result,
        CAST(ab.g_id AS VARCHAR) AS g_id,
        ab.p_throw,
-       CASE pl.code
-         WHEN '*B' THEN 'Ball in dirt' WHEN 'B' THEN 'Ball' WHEN 'C' THEN 'Called Strike'
-         WHEN 'D' THEN 'In play, no out' WHEN 'E' THEN 'In play, runs' WHEN 'F' THEN 'Foul'
-         WHEN 'H' THEN 'Hit by pitch' WHEN 'I' THEN 'Intentional Ball' WHEN 'L' THEN 'Foul Bunt'
-         WHEN 'M' THEN 'Missed Bunt' WHEN 'P' THEN 'Pitchout' WHEN 'Q' THEN 'Swinging Pitchout'
-         WHEN 'R' THEN 'Foul Pitchout' WHEN 'S' THEN 'Swinging Strike' WHEN 'T' THEN 'Foul Tip'
-         WHEN 'W' THEN 'Swinging Strike (Blocked)' WHEN 'X' THEN 'In play, out(s)'
-         ELSE pl.code END AS pitch_result,
-       CASE pl.pitch_type
-         WHEN 'CH' THEN 'Changeup' WHEN 'CU' THEN 'Curveball' WHEN 'EP' THEN 'Eephus'
-         WHEN 'FC' THEN 'Cutter' WHEN 'FF' THEN 'Four-seam Fastball' WHEN 'FO' THEN 'Pitchout (also PO)'
-         WHEN 'FS' THEN 'Splitter' WHEN 'FT' THEN 'Two-seam Fastball' WHEN 'IN' THEN 'intentional ball'
-         WHEN 'KC' THEN 'Knuckle curve' WHEN 'KN' THEN 'Knuckleball' WHEN 'PO' THEN 'Pitchout (also FO)'
-         WHEN 'SC' THEN 'Screwball' WHEN 'SI' THEN 'Sinker' WHEN 'SL' THEN 'Slider' WHEN 'UN' THEN 'Unknown'
-         ELSE pl.pitch_type END AS pitch_type,
+       {decode_sql('pl.code', PITCH_RESULT_LABELS)} AS pitch_result,
+       {decode_sql('pl.pitch_type', PITCH_TYPE_LABELS)} AS pitch_type,
        ab.batter_name, ab.pitcher_name
 FROM ab LEFT JOIN pitch_log pl ON ab.ab_id = pl.ab_id
 """
