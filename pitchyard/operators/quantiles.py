@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchyard.operators.joins import stored_broadcast
+from pitchyard.storage import new_work_dir, store
 
 # percentile_approx accuracy: its rank error is at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
@@ -27,15 +28,21 @@ def exact_median(
 
     The median is the middle value, or the mean of the two middle values when the count is even.
 
-    One row of bounds per group is broadcast to the values (a few heavy groups hold most rows, so
-    a shuffle join on the group would not spread). Pass 1 aggregates a mergeable quantile sketch per group and takes two approximate quantiles
-    that bracket the middle ranks. Pass 2 counts the values below the bracket and collects only
-    the values inside it, about ``6 n / accuracy`` per group, from which the middle ranks are
-    read exactly. A group whose bracket misses the middle (the sketch guarantee makes this
-    practically impossible) falls back to Spark's exact ``median`` for that group only.
+    The (group, value) pairs are stored once, so both passes read a narrow table instead of
+    recomputing ``df``. Pass 1 aggregates a mergeable quantile sketch per group and takes two
+    approximate quantiles that bracket the middle ranks; this one row per group is broadcast to
+    the values (a few heavy groups hold most rows, so a shuffle join on the group would not
+    spread). Pass 2 counts the values below the bracket and collects only the values inside it,
+    about ``6 n / accuracy`` per group, from which the middle ranks are read exactly. A group whose
+    bracket misses the middle (the sketch guarantee makes this practically impossible) falls back
+    to Spark's exact ``median`` for that group only.
     """
     eps = 3.0 / accuracy
-    vals = df.where(F.col(value).isNotNull()).select(*group_by, F.col(value).cast("double").alias("_v"))
+    spark = df.sparkSession
+    vals = store(
+        df.where(F.col(value).isNotNull()).select(*group_by, F.col(value).cast("double").alias("_v")),
+        new_work_dir(spark, "median-values"),
+    )
     bounds = vals.groupBy(*group_by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
@@ -45,7 +52,7 @@ def exact_median(
         (F.call_function("div", F.col("_n"), F.lit(2)) + 1).alias("_k2"),
     )
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    picked = (
+    picked = store(
         _join_null_safe(vals, stored_broadcast(bounds, "median-bounds"), group_by)
         .groupBy(*group_by, "_n", "_k1", "_k2")
         .agg(
@@ -54,7 +61,8 @@ def exact_median(
         )
         .withColumn(
             "_ok", (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.size("_mid") >= F.col("_k2"))
-        )
+        ),
+        new_work_dir(spark, "median-picks"),
     )
     exact = picked.where("_ok").select(
         *group_by,
@@ -65,6 +73,8 @@ def exact_median(
         ).alias(name),
     )
     missed = picked.where(~F.col("_ok")).select(*group_by)
+    if missed.limit(1).count() == 0:
+        return exact
     fallback = (
         _join_null_safe(vals, missed, group_by, "left_semi")
         .groupBy(*group_by)

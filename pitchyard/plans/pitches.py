@@ -34,7 +34,7 @@ from pitchyard.plans.inputs import (
 )
 from pitchyard.plans.jobs import feed_job
 from pitchyard.sources.raw import load_feeds
-from pitchyard.storage import new_work_dir
+from pitchyard.storage import new_work_dir, store
 
 # A release speed is a measurement only inside this range (mph); 0, 0.1 and 199.9 are sensor junk.
 MEASURED_SPEED_RANGE = (40.0, 110.0)
@@ -221,8 +221,15 @@ def first_pitch_strike_rate(pitch_log: DataFrame, at_bats: DataFrame) -> DataFra
 
 
 def pitch_sequence_transitions(pitch_log: DataFrame) -> DataFrame:
-    """How often one pitch type follows another within an at-bat, and the share per preceding type."""
-    pitches = clean_pitches(pitch_log).select("ab_id", "pitch_num", "ptype")
+    """How often one pitch type follows another within an at-bat, and the share per preceding type.
+
+    The deduplicated (ab_id, pitch_num, type) rows are stored once and read by both the clash
+    check and the sequencing.
+    """
+    pitches = store(
+        clean_pitches(pitch_log).select("ab_id", "pitch_num", "ptype"),
+        new_work_dir(pitch_log.sparkSession, "pitch-sequences"),
+    )
     clashes = pitches.groupBy("ab_id", "pitch_num").count().where("count > 1").select("ab_id").distinct()
     ordered = pitches.join(stored_broadcast(clashes, "pitch-number-clashes"), "ab_id", "left_anti")
     pairs = successor_pairs(ordered, "ab_id", "pitch_num", "ptype", names=("from_type", "to_type"))
@@ -232,11 +239,15 @@ def pitch_sequence_transitions(pitch_log: DataFrame) -> DataFrame:
 
 def speed_outliers(pitch_log: DataFrame, at_bats: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
     """Pitches whose release speed lies more than ``z`` standard deviations from the pitcher's
-    mean for that pitch type (population deviation, groups with deviation 0 skipped)."""
-    pitches = (
+    mean for that pitch type (population deviation, groups with deviation 0 skipped).
+
+    The measured pitches are stored once; the group statistics and the scoring both read them.
+    """
+    pitches = store(
         pitches_with_at_bats(pitch_log, at_bats, ["pitcher_id"])
         .where(F.col("pitcher_id").isNotNull() & F.col("start_speed").isNotNull())
-        .select("ab_id", "pitch_num", "pitcher_id", F.col("ptype").alias("pitch_type"), "start_speed")
+        .select("ab_id", "pitch_num", "pitcher_id", F.col("ptype").alias("pitch_type"), "start_speed"),
+        new_work_dir(pitch_log.sparkSession, "speed-pitches"),
     )
     stats = (
         pitches.groupBy("pitcher_id", "pitch_type")
