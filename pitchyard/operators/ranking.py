@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchyard.operators.joins import stored_broadcast
+from pitchyard.storage import new_work_dir, store
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
@@ -17,11 +18,15 @@ def global_position(df: DataFrame, order: list[Column], name: str = "rank") -> D
     range-partitioned and sorted, each row takes its index within its sorted partition, and a
     tiny table of per-partition row counts (one row per partition) supplies the offsets.
     ``order`` must be a total order (include the key) so that the positions are deterministic.
+    The numbered rows are stored once, so the counts and the offsets read the same partitions.
     """
     sorted_df = df.orderBy(*order).withColumn("_rowid", F.monotonically_increasing_id())
-    located = sorted_df.select(
-        "*", F.shiftright("_rowid", _PARTITION_SHIFT).alias("_part"),
-    ).withColumn("_idx", F.col("_rowid") - F.shiftleft("_part", _PARTITION_SHIFT))
+    located = store(
+        sorted_df.select("*", F.shiftright("_rowid", _PARTITION_SHIFT).alias("_part")).withColumn(
+            "_idx", F.col("_rowid") - F.shiftleft("_part", _PARTITION_SHIFT)
+        ),
+        new_work_dir(df.sparkSession, "ranked"),
+    )
     counts = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
