@@ -300,6 +300,31 @@ def batter_plate_discipline(pitch_log: DataFrame, at_bats: DataFrame) -> DataFra
     )
 
 
+def batter_vs_pitch_type(pitch_log: DataFrame, at_bats: DataFrame) -> DataFrame:
+    """Per batter and pitch type: pitches seen, swings, misses, balls in play, and the miss rate.
+
+    Counted per (at-bat, pitch type) first, then summed per batter.
+    """
+    per_ab = per_at_bat(
+        pitch_log, ["ptype"],
+        n=F.count(F.lit(1)),
+        swings=F.count_if(F.col("code").isin(*SWING_CODES)),
+        whiffs=F.count_if(F.col("code").isin(*WHIFF_CODES)),
+        in_play=F.count_if(F.col("type") == "X"),
+    )
+    ab = current_at_bats(at_bats).select("ab_id", "batter_id")
+    sums = ["n", "swings", "whiffs", "in_play"]
+    return (
+        per_ab.join(ab, "ab_id")
+        .groupBy("batter_id", F.col("ptype").alias("pitch_type"))
+        .agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+        .select(
+            "batter_id", "pitch_type", F.col("n").alias("n_pitches"), "swings", "whiffs", "in_play",
+            (F.col("whiffs") / F.nullif(F.col("swings"), F.lit(0))).alias("whiff_rate"),
+        )
+    )
+
+
 PITCH_FACT_COLUMNS = [
     "ab_id", "pitch_num", "pitch_type", "code", "start_speed", "px", "pz", "batter_id", "pitcher_id",
     "event", "p_throw", "stand", "top", "g_id", "season", "game_date", "home_team", "away_team",
@@ -346,6 +371,7 @@ first_pitch_strike_rate_job = feed_job(first_pitch_strike_rate, "pitch_log", "at
 pitch_sequence_transitions_job = feed_job(pitch_sequence_transitions, "pitch_log")
 speed_outliers_job = feed_job(speed_outliers, "pitch_log", "at_bats")
 batter_plate_discipline_job = feed_job(batter_plate_discipline, "pitch_log", "at_bats")
+batter_vs_pitch_type_job = feed_job(batter_vs_pitch_type, "pitch_log", "at_bats")
 
 
 _CTE = f"WITH {COMMON_CTES}"
@@ -462,3 +488,12 @@ SELECT *, zone_swings::DOUBLE / NULLIF(n_in_zone, 0) AS zone_swing_rate,
        chases::DOUBLE / NULLIF(n_out_zone, 0) AS chase_rate
 FROM c
 """
+
+BATTER_VS_PITCH_TYPE_SQL = f"""{_CTE},
+c AS (SELECT batter_id, ptype AS pitch_type, COUNT(*) AS n_pitches,
+             COUNT(*) FILTER (WHERE code IN ('S','W','F','T','L','M','Q','R','X','D','E')) AS swings,
+             COUNT(*) FILTER (WHERE code IN ('S','W','M','Q')) AS whiffs,
+             COUNT(*) FILTER (WHERE type = 'X') AS in_play
+      FROM pj GROUP BY ALL)
+SELECT *, whiffs::DOUBLE / NULLIF(swings, 0) AS whiff_rate FROM c
+"""

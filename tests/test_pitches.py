@@ -18,6 +18,7 @@ CASES = {
     "pitch_sequence_transitions": (PT.pitch_sequence_transitions_job, PT.PITCH_SEQUENCE_TRANSITIONS_SQL),
     "speed_outliers": (PT.speed_outliers_job, PT.SPEED_OUTLIERS_SQL),
     "batter_plate_discipline": (PT.batter_plate_discipline_job, PT.BATTER_PLATE_DISCIPLINE_SQL),
+    "batter_vs_pitch_type": (PT.batter_vs_pitch_type_job, PT.BATTER_VS_PITCH_TYPE_SQL),
     "pitch_fact_table": (PT.pitch_fact_table_job, PT.PITCH_FACT_TABLE_SQL),
 }
 
