@@ -115,3 +115,27 @@ def test_missing_feed_column_is_named(spark, sf0001, scratch_dir):
     spark.read.parquet(f"{sf0001}/pitch_log.parquet").drop("code").write.parquet(f"{scratch_dir}/p.parquet")
     with pytest.raises(MissingColumnsError, match="code"):
         read_feed(spark, f"{scratch_dir}/p.parquet", "pitch_log", schemas.REQUIRED_COLUMNS["pitch_log"])
+
+
+def test_season_reload_rewrites_only_that_season(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from pitchyard.plans.published import build_pitches_job
+
+    path = f"{scratch_dir}/by-season"
+    rows = R.pitches_with_season(build_pitches_job(spark, sf001))
+    rows.write.partitionBy("season").parquet(path)
+    seasons = sorted(r.season for r in rows.select("season").distinct().collect())
+    target, others = seasons[-1], seasons[:-1]
+
+    def files(season):
+        folder = f"{path}/season={season}"
+        return {f: os.stat(f"{folder}/{f}").st_mtime_ns for f in os.listdir(folder)}
+
+    before = {s: files(s) for s in others}
+    spark.read.parquet(path).where(F.col("season") == target).limit(5).write.mode("append").partitionBy(
+        "season"
+    ).parquet(path)
+    after = R.reload_season(spark, sf001, path, target)
+    assert {s: files(s) for s in others} == before
+    assert sorted(map(tuple, after.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
