@@ -64,7 +64,7 @@ def join_hot_aware(
     hot = hot_keys((hot_from if hot_from is not None else big).select(key), key, min_rows)
     if hot.limit(1).count() == 0:
         return big.join(small, key, how)
-    small_hot = small.join(F.broadcast(hot), key, "left_semi")
+    small_hot = store(small.join(F.broadcast(hot), key, "left_semi"), new_work_dir(big.sparkSession, "hot-matches"))
     if not fits_broadcast(small_hot):
         return big.join(small, key, how)
     rest = big.join(F.broadcast(hot), key, "left_anti").join(small.join(F.broadcast(hot), key, "left_anti"), key, how)
