@@ -26,6 +26,18 @@ def collapse_copies(
     return df.groupBy(*keys).agg(*aggs)
 
 
+# Column that marks a pitch table already collapsed by ``collapse_copies`` (one row per distinct pitch).
+COPIES_COLUMN = "n_copies"
+
+
 def distinct_pitches(pitch_log: DataFrame) -> DataFrame:
-    """Distinct pitch rows, comparing all columns except ``loaded_at`` (which is dropped)."""
+    """Distinct pitch rows, comparing all columns except ``loaded_at`` (which is dropped).
+
+    Accepts the raw pitch feed, or a stored output of ``collapse_copies`` (recognised by its
+    ``n_copies`` column), which is distinct already: then no shuffle of the wide rows is needed.
+    Storing the collapsed feed once per load and passing it to the analyses saves one full-row
+    shuffle per query.
+    """
+    if COPIES_COLUMN in pitch_log.columns:
+        return pitch_log.drop("loaded_at", COPIES_COLUMN)
     return pitch_log.drop("loaded_at").distinct()

@@ -37,3 +37,21 @@ def test_small_side_duplicates_multiply_hot_rows(spark):
     got = Counter(map(tuple, join_hot_aware(big, small, "k", min_rows=10).select("k", "v", "w").collect()))
     want = Counter(map(tuple, big.join(small, "k").select("k", "v", "w").collect()))
     assert got == want and sum(got.values()) == 61
+
+
+def test_analyses_accept_a_stored_collapsed_feed(spark, sf001, scratch_dir):
+    from pitchyard.plans import at_bats, pitches, quality
+
+    feeds = load_feeds(spark, sf001)
+    quality.dedup_pitch_log(feeds.pitch_log).write.parquet(f"{scratch_dir}/collapsed")
+    collapsed = spark.read.parquet(f"{scratch_dir}/collapsed")
+    for fn in [at_bats.pitcher_season_summary, pitches.pitcher_arsenal, pitches.first_pitch_strike_rate]:
+        from_raw = Counter(map(tuple, fn(at_bats=feeds.at_bats, pitch_log=feeds.pitch_log).collect()))
+        from_collapsed = fn(at_bats=feeds.at_bats, pitch_log=collapsed)
+        assert Counter(map(tuple, from_collapsed.collect())) == from_raw
+    # No aggregate groups by the measurement columns any more: the wide-row distinct is gone.
+    plan = pitches.pitcher_arsenal(pitch_log=collapsed, at_bats=feeds.at_bats)._jdf.queryExecution()
+    assert "Aggregate [ab_id#" in plan.optimizedPlan().toString()
+    assert "spin_rate#" not in " ".join(
+        line for line in plan.optimizedPlan().toString().splitlines() if "Aggregate [" in line
+    )
