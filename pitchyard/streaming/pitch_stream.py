@@ -5,8 +5,8 @@ Pitch rows arrive as Parquet files in a landing folder, in receive order. The jo
 * ``start_incremental_load`` attaches the current at-bat and decoded codes to each pitch and
   appends to a table through the file sink, whose commit log makes restarts exactly-once;
 * ``start_pitch_counts`` keeps running counts per (pitcher, pitch type);
-* ``start_daily_loads`` counts rows per UTC day of receive time, with a watermark so that state
-  for finished days is dropped;
+* ``start_daily_loads`` counts rows per (UTC day of receive time, at-bat), with a watermark so that
+  state for finished days is dropped; ``daily_loads`` sums them into rows and at-bats per day;
 * ``start_game_day_counts`` counts pitches per game day under an event-time watermark, dropping
   rows that arrive later than the allowed delay.
 
@@ -95,19 +95,29 @@ def start_daily_loads(
     spark: SparkSession, landing: str, output: str, checkpoint: str, allowed_delay: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Rows and distinct at-bats per UTC day of receive time.
+    """Row counts per (UTC day of receive time, at-bat); ``daily_loads`` turns them into the daily figures.
 
-    Tumbling windows align to the epoch, so a one-day window starts at midnight UTC whatever the
-    session time zone. The watermark on receive time lets finished days leave the state store.
+    State is kept per (day, at-bat), spread over the state store partitions, so a day that
+    receives a whole backfill does not become one huge state row. Tumbling windows align to the
+    epoch, so a one-day window starts at midnight UTC whatever the session time zone. The
+    watermark on receive time lets finished days leave the state store.
     """
-    daily = (
+    per_at_bat = (
         pitch_stream(spark, landing)
         .withWatermark("loaded_at", allowed_delay)
-        .groupBy(F.window("loaded_at", "1 day"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.collect_set("ab_id").alias("_ab"))
-        .select(F.col("window.start").alias("window_start"), "n_rows", F.size("_ab").cast("long").alias("n_at_bats"))
+        .groupBy(F.window("loaded_at", "1 day"), "ab_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.col("window.start").alias("window_start"), "ab_id", "n_rows")
+    )
+    return _start(per_at_bat, checkpoint, "update", _batch_writer(output), available_now=available_now)
+
+
+def daily_loads(spark: SparkSession, output: str) -> DataFrame:
+    """Rows and distinct at-bats per receive day, from the rows ``start_daily_loads`` emitted."""
+    latest = latest_emitted(spark, output, ["window_start", "ab_id"])
+    return latest.groupBy("window_start").agg(
+        F.sum("n_rows").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_at_bats")
     )
-    return _start(daily, checkpoint, "update", _batch_writer(output), available_now=available_now)
 
 
 def start_game_day_counts(
