@@ -10,6 +10,10 @@ from pitchyard.storage import new_work_dir, store
 
 # percentile_approx accuracy: its rank error is at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
+# The accuracy grows with the data so that a group's bracket holds at most about this many values,
+# up to MAX_ACCURACY (the sketch's memory grows with the accuracy).
+BRACKET_VALUES = 1_000_000
+MAX_ACCURACY = 1_000_000
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -22,7 +26,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 def exact_median(
     df: DataFrame, group_by: list[str], value: str, name: str = "median", count_name: str = "n",
-    accuracy: int = DEFAULT_ACCURACY,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """Exact median of ``value`` per group over non-NULL values, with the count of those values.
 
@@ -35,14 +39,18 @@ def exact_median(
     spread). Pass 2 counts the values below the bracket and collects only the values inside it,
     about ``6 n / accuracy`` per group, from which the middle ranks are read exactly. A group whose
     bracket misses the middle (the sketch guarantee makes this practically impossible) falls back
-    to Spark's exact ``median`` for that group only.
+    to Spark's exact ``median`` for that group only. Without an explicit ``accuracy`` it is chosen
+    from the stored row count, so that no bracket holds more than about ``BRACKET_VALUES`` values
+    (up to ``MAX_ACCURACY``).
     """
-    eps = 3.0 / accuracy
     spark = df.sparkSession
     vals = store(
         df.where(F.col(value).isNotNull()).select(*group_by, F.col(value).cast("double").alias("_v")),
         new_work_dir(spark, "median-values"),
     )
+    if accuracy is None:
+        accuracy = int(min(MAX_ACCURACY, max(DEFAULT_ACCURACY, 6 * vals.count() / BRACKET_VALUES)))
+    eps = 3.0 / accuracy
     bounds = vals.groupBy(*group_by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
