@@ -16,14 +16,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared work folder, ``spark.checkpoint.dir``.
 
     Only a local-mode session (one machine) without the setting gets a fresh temporary folder,
-    which is then recorded in the session; a cluster session must name a shared folder.
+    which is then recorded in the Spark context; a cluster session must name a shared folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        path = tempfile.mkdtemp(prefix="pitchyard-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchyard-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
