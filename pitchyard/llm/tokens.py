@@ -80,3 +80,10 @@ def encoder(path: str, id_type: str = "<u4") -> TextEncoder:
 def word_tokenizer(folder: str | None = None) -> str:
     """Path of the lower-casing word tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def id_type(path: str) -> str:
+    """The smallest little-endian type that holds every id of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else "<u4"
