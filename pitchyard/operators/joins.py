@@ -52,39 +52,38 @@ def join_hot_aware(
     big: DataFrame, small: DataFrame, key: str, min_rows: int = HOT_KEY_MIN_ROWS, how: str = "inner",
     hot_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``big JOIN small USING (key)`` (inner or left) that keeps a hot key of ``big`` out of any single task.
+    """``big JOIN small USING (key)`` (inner, left or right) that keeps a hot key of ``big`` out of any single task.
 
-    Rows of hot keys stay where they are and meet a broadcast of the few ``small`` rows of those
-    keys (checked small enough to broadcast); the other rows take a normal shuffle join. The
-    result is the same rows as the plain join. ``hot_from`` is a cheaper relation with at least
-    as many rows per key as ``big`` (such as the raw rows before deduplication) to count keys on.
+    Rows of hot keys stay where they are and meet the few ``small`` rows of those keys; the other
+    rows take a normal shuffle join. The result is the same rows as the plain join. ``hot_from`` is a
+    cheaper relation with at least as many rows per key as ``big`` (such as the raw rows before
+    deduplication) to count keys on; a right join needs every key in it to be in ``big`` too.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    if how not in ("inner", "left", "right"):
+        raise ValueError(f"how must be 'inner', 'left' or 'right', not {how!r}")
     hot = hot_keys((hot_from if hot_from is not None else big).select(key), key, min_rows)
-    if hot.limit(1).count() == 0:
+    if hot.isEmpty():
         return big.join(small, key, how)
     small_hot = store(small.join(F.broadcast(hot), key, "left_semi"), new_work_dir(big.sparkSession, "hot-matches"))
-    if not fits_broadcast(small_hot):
-        return big.join(small, key, how)
     rest = big.join(F.broadcast(hot), key, "left_anti").join(small.join(F.broadcast(hot), key, "left_anti"), key, how)
-    hot_rows = big.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(small_hot), key, how)
+    hot_rows = _join_salted(big.join(F.broadcast(hot), key, "left_semi"), small_hot, key, "left" if how == "left" else "inner")
     return rest.unionByName(hot_rows)
 
 
+def _join_salted(big: DataFrame, small: DataFrame, key: str, how: str, salts: int = 64) -> DataFrame:
+    """A join of rows that all have hot keys: by broadcast, or with each key spread over ``salts`` tasks."""
+    if fits_broadcast(small):
+        return big.join(F.broadcast(small), key, how)
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def expand_left(left: DataFrame, right: DataFrame, key: str, hot_key_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """``left LEFT JOIN right USING (key)``, written to survive a hot key on the right.
 
-    A plain left outer join would send every right row of a hot key to one task. Here the
-    matching pairs come from a hot-key-aware inner join (``join_hot_aware``), and the left rows
-    without a match from an anti join against the distinct right keys (a hot key collapses to one
-    row in the partial aggregate). Output columns: the key, then the left columns, then the right
-    columns.
+    A hot key has right rows by definition, so its rows need no outer join (``join_hot_aware``).
+    Output columns: the key, then the left columns, then the right columns.
     """
-    right_cols = [c for c in right.columns if c != key]
-    left_cols = [c for c in left.columns if c != key]
-    matched = join_hot_aware(right, left, key, hot_key_rows)
-    unmatched = left.join(right.select(key).distinct(), key, "left_anti").select(
-        key, *left_cols, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
-    )
-    return matched.select(key, *left_cols, *right_cols).unionByName(unmatched)
+    others = [c for d in (left, right) for c in d.columns if c != key]
+    return join_hot_aware(right, left, key, hot_key_rows, how="right").select(key, *others)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchyard.operators.joins import stored_broadcast
@@ -10,10 +10,6 @@ from pitchyard.storage import new_work_dir, store
 
 # percentile_approx accuracy: its rank error is at most n / accuracy.
 DEFAULT_ACCURACY = 10_000
-# The accuracy grows with the data so that a group's bracket holds at most about this many values,
-# up to MAX_ACCURACY (the sketch's memory grows with the accuracy).
-BRACKET_VALUES = 1_000_000
-MAX_ACCURACY = 1_000_000
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -26,66 +22,44 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 def exact_median(
     df: DataFrame, group_by: list[str], value: str, name: str = "median", count_name: str = "n",
-    accuracy: int | None = None,
+    accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """Exact median of ``value`` per group over non-NULL values, with the count of those values.
 
     The median is the middle value, or the mean of the two middle values when the count is even.
 
-    The (group, value) pairs are stored once, so both passes read a narrow table instead of
-    recomputing ``df``. Pass 1 aggregates a mergeable quantile sketch per group and takes two
-    approximate quantiles that bracket the middle ranks; this one row per group is broadcast to
-    the values (a few heavy groups hold most rows, so a shuffle join on the group would not
-    spread). Pass 2 counts the values below the bracket and collects only the values inside it,
-    about ``6 n / accuracy`` per group, from which the middle ranks are read exactly. A group whose
-    bracket misses the middle (the sketch guarantee makes this practically impossible) falls back
-    to Spark's exact ``median`` for that group only. Without an explicit ``accuracy`` it is chosen
-    from the stored row count, so that no bracket holds more than about ``BRACKET_VALUES`` values
-    (up to ``MAX_ACCURACY``).
+    The (group, value) pairs are stored once, so both passes read a narrow table. Pass 1 takes two
+    approximate quantiles per group that bracket the middle ranks. Pass 2 counts how often each value
+    inside the bracket occurs, and all values below it as one, and finds the middle ranks from running
+    totals. However often a value repeats, it is one row by then, and a bracket has few different
+    values. A group whose bracket misses the middle, which the quantiles' error bound makes
+    practically impossible, is counted again without a bracket.
     """
     spark = df.sparkSession
     vals = store(
         df.where(F.col(value).isNotNull()).select(*group_by, F.col(value).cast("double").alias("_v")),
         new_work_dir(spark, "median-values"),
     )
-    if accuracy is None:
-        accuracy = int(min(MAX_ACCURACY, max(DEFAULT_ACCURACY, 6 * vals.count() / BRACKET_VALUES)))
     eps = 3.0 / accuracy
     bounds = vals.groupBy(*group_by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-    ).select(
-        *group_by, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
-        F.call_function("div", F.col("_n") + 1, F.lit(2)).alias("_k1"),
-        (F.call_function("div", F.col("_n"), F.lit(2)) + 1).alias("_k2"),
-    )
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    picked = store(
-        _join_null_safe(vals, stored_broadcast(bounds, "median-bounds"), group_by)
-        .groupBy(*group_by, "_n", "_k1", "_k2")
-        .agg(
-            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-            F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias("_mid"),
-        )
-        .withColumn(
-            "_ok", (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.size("_mid") >= F.col("_k2"))
-        ),
-        new_work_dir(spark, "median-picks"),
-    )
-    exact = picked.where("_ok").select(
-        *group_by,
-        F.col("_n").alias(count_name),
-        (
-            (F.element_at("_mid", (F.col("_k1") - F.col("_below")).cast("int"))
-             + F.element_at("_mid", (F.col("_k2") - F.col("_below")).cast("int"))) / 2.0
-        ).alias(name),
-    )
-    missed = picked.where(~F.col("_ok")).select(*group_by)
-    if missed.limit(1).count() == 0:
-        return exact
-    fallback = (
-        _join_null_safe(vals, missed, group_by, "left_semi")
-        .groupBy(*group_by)
-        .agg(F.count(F.lit(1)).alias(count_name), F.median("_v").alias(name))
-    )
-    return exact.unionByName(fallback)
+    ).select(*group_by, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    found = store(_middle(vals, stored_broadcast(bounds, "median-bounds"), group_by), new_work_dir(spark, "medians"))
+    missed = found.where("_median IS NULL").select(*group_by, "_n", F.lit(float("-inf")).alias("_lo"), F.lit(float("inf")).alias("_hi"))
+    if not missed.isEmpty():
+        found = found.where("_median IS NOT NULL").unionByName(_middle(vals, missed, group_by))
+    return found.select(*group_by, F.col("_n").alias(count_name), F.col("_median").alias(name))
+
+
+def _middle(vals: DataFrame, bounds: DataFrame, group_by: list[str]) -> DataFrame:
+    """``_median`` per group if both middle ranks lie between ``_lo`` and ``_hi``, else NULL."""
+    inside = _join_null_safe(vals, bounds, group_by).where("_v <= _hi")
+    counts = inside.groupBy(*group_by, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_at")).count()
+    upto = F.sum("count").over(Window.partitionBy(*group_by).orderBy(F.col("_at").asc_nulls_first()))
+
+    def at_rank(rank: str) -> Column:
+        here = (F.col("_upto") - F.col("count") < F.expr(rank)) & (F.expr(rank) <= F.col("_upto"))
+        return F.max(F.when(here, F.col("_at")))
+
+    return counts.withColumn("_upto", upto).groupBy(*group_by, "_n").agg(((at_rank("(_n + 1) div 2") + at_rank("_n div 2 + 1")) / 2).alias("_median"))

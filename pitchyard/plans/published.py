@@ -8,7 +8,7 @@ over the pitches table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchyard import schemas
@@ -22,8 +22,9 @@ from pitchyard.functions.codes import (
 from pitchyard.functions.ids import as_text
 from pitchyard.functions.names import full_name
 from pitchyard.operators.joins import expand_left, sized_broadcast
-from pitchyard.operators.ranking import global_position, ranked_counts
+from pitchyard.operators.ranking import global_position
 from pitchyard.sources.raw import load_feeds
+from pitchyard.storage import new_work_dir, store
 
 
 def full_names(player_names: DataFrame) -> DataFrame:
@@ -31,6 +32,12 @@ def full_names(player_names: DataFrame) -> DataFrame:
     return player_names.select("id", full_name("first_name", "last_name").alias("full_name"))
 
 
+def with_name(at_bats: DataFrame, names: DataFrame, role: str) -> DataFrame:
+    """``at_bats`` with ``<role>_name``; a player listed n times gives n rows, one not listed a NULL name."""
+    listed = names.select(F.col("id").alias(f"{role}_id"), F.col("full_name").alias(f"{role}_name"))
+    return at_bats.join(listed, f"{role}_id", "left")
+
+
 def build_pitches(pitch_log: DataFrame, at_bats: DataFrame, player_names: DataFrame) -> DataFrame:
     """The published pitches table: every at-bat row with each of its pitch rows, names and labels.
 
@@ -41,13 +48,8 @@ def build_pitches(pitch_log: DataFrame, at_bats: DataFrame, player_names: DataFr
     broadcast relation, so it is built once.
     """
     names = sized_broadcast(full_names(player_names))
-    batter, pitcher = names.alias("b"), names.alias("p")
-    ab = at_bats.select("ab_id", "batter_id", "pitcher_id", "event", "g_id", "p_throw").alias("a")
-    at_bat_rows = (
-        ab.join(batter, F.col("a.batter_id") == F.col("b.id"), "left")
-        .join(pitcher, F.col("a.pitcher_id") == F.col("p.id"), "left")
-        .select("a.*", F.col("b.full_name").alias("batter_name"), F.col("p.full_name").alias("pitcher_name"))
-    )
+    ab = at_bats.select("ab_id", "batter_id", "pitcher_id", "event", "g_id", "p_throw")
+    at_bat_rows = with_name(with_name(ab, names, "batter"), names, "pitcher")
     pitches = pitch_log.select("ab_id", "code", "pitch_type")
     expanded = expand_left(at_bat_rows, pitches, "ab_id")
     return expanded.select(
@@ -75,38 +77,60 @@ def build_games(game_log: DataFrame) -> DataFrame:
     )
 
 
-def pitch_mix(pitches: DataFrame) -> DataFrame:
-    """(pitcher_name, pitch_type, n, rank): pitch rows per name and pitch type, ranked by n descending."""
-    return ranked_counts(pitches.select("pitcher_name", "pitch_type"), ["pitcher_name", "pitch_type"])
+def counted_pitches(pitch_log: DataFrame, at_bats: DataFrame, player_names: DataFrame) -> DataFrame:
+    """The rows of the pitches table counted per at-bat and pitch type, as ``n_rows``, without building it.
+
+    Pitches are counted before they meet their at-bat, so an at-bat with very many pitches is a few
+    rows by then. An at-bat without pitches counts as the one row that it has in the table.
+    """
+    names = sized_broadcast(full_names(player_names))
+    ab = at_bats.select("ab_id", "batter_id", "pitcher_id", F.col("event").alias("ab_result"))
+    counts = pitch_log.groupBy("ab_id", decode_pitch_type("pitch_type").alias("pitch_type")).agg(F.count("*").alias("n_rows"))
+    joined = with_name(with_name(ab, names, "batter"), names, "pitcher").join(counts, "ab_id", "left")
+    return joined.withColumn("n_rows", F.coalesce("n_rows", F.lit(1)))
+
 
+def pitch_mix(pitches: DataFrame, n_rows: Column | None = None) -> DataFrame:
+    """(pitcher_name, pitch_type, n, rank): pitch rows per name and pitch type, ranked by n descending.
 
-def batter_hits(pitches: DataFrame, hit_results: tuple[str, ...] = ("hit",)) -> DataFrame:
+    ``pitches`` is the pitches table, or counts of its rows with ``n_rows`` saying how many each stands for.
+    """
+    n = F.sum(F.lit(1) if n_rows is None else n_rows).alias("n")
+    counted = pitches.groupBy("pitcher_name", "pitch_type").agg(n)
+    return global_position(counted, [F.col("n").desc(), F.col("pitcher_name").asc_nulls_last(), F.col("pitch_type").asc_nulls_last()])
+
+
+def batter_hits(pitches: DataFrame, hit_results: tuple[str, ...] = ("hit",), n_rows: Column | None = None) -> DataFrame:
     """(batter_name, n, n_at_bats, rank): pitch rows of at-bats whose result is a hit, per batter name.
 
     ``n`` counts pitch rows, the documented measure; ``n_at_bats`` counts distinct at-bats beside it.
+    ``pitches`` may be the table or counts of its rows, as in ``pitch_mix``.
     """
+    n = F.sum(F.lit(1) if n_rows is None else n_rows).alias("n")
     hits = pitches.where(F.col("ab_result").isin(*hit_results))
-    counted = hits.groupBy("batter_name").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("ab_id").alias("n_at_bats")
-    )
+    counted = hits.groupBy("batter_name").agg(n, F.count_distinct("ab_id").alias("n_at_bats"))
     return global_position(counted, [F.col("n").desc(), F.col("batter_name").asc_nulls_last()])
 
 
-def build_pitches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_pitches_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the pitches table to ``output``, replacing earlier rows, and returns it."""
     f = load_feeds(spark, tables_dir)
-    return build_pitches(f.pitch_log, f.at_bats, f.player_names)
+    return store(build_pitches(f.pitch_log, f.at_bats, f.player_names), output or new_work_dir(spark, "pitches"))
 
 
-def build_games_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_games(load_feeds(spark, tables_dir).game_log)
+def build_games_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the games table to ``output``, replacing earlier rows, and returns it."""
+    return store(build_games(load_feeds(spark, tables_dir).game_log), output or new_work_dir(spark, "games"))
 
 
 def pitch_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pitch_mix(build_pitches_job(spark, tables_dir))
+    f = load_feeds(spark, tables_dir)
+    return pitch_mix(counted_pitches(f.pitch_log, f.at_bats, f.player_names), n_rows=F.col("n_rows"))
 
 
 def batter_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return batter_hits(build_pitches_job(spark, tables_dir))
+    f = load_feeds(spark, tables_dir)
+    return batter_hits(counted_pitches(f.pitch_log, f.at_bats, f.player_names), n_rows=F.col("n_rows"))
 
 
 # What the published pitches table holds, stated as SQL over the raw feeds.

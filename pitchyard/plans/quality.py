@@ -9,6 +9,7 @@ an empty table; ``future_dates`` only warns.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import warnings
 from collections.abc import Iterable
 
@@ -38,6 +39,9 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+log = logging.getLogger(__name__)
+
+
 class CheckFailed(RuntimeError):
     """A data check failed; the message names every failed table."""
 
@@ -67,9 +71,10 @@ def future_dates_report(
 
 
 def enforce(report: Iterable[tuple]) -> None:
-    """Raise ``CheckFailed`` naming every failed table; warn for every warning."""
+    """Log every line of the report, warn for every warning, then raise ``CheckFailed`` naming every failed table."""
     report = list(report)
     for table, check, observed, status in report:
+        log.log(logging.ERROR if status == "fail" else logging.INFO, "%s: %s observed %s, %s", table, check, observed, status)
         if status == "warn":
             warnings.warn(f"{table}: {check} found {observed} row(s)", FutureDatesWarning, stacklevel=2)
     failed = [f"{table} ({check})" for table, check, _, status in report if status == "fail"]
@@ -127,7 +132,7 @@ def tag_bad_pitches(pitch_log: DataFrame, at_bats: DataFrame) -> DataFrame:
         .when(F.col("start_speed").isNotNull() & ~F.col("start_speed").between(40.0, 110.0), "bad_speed")
     )
     tagged = join_hot_aware(pitch_log, known, "ab_id", how="left")
-    return tagged.select("ab_id", "pitch_num", "loaded_at", reason.alias("reason"))
+    return tagged.select(*pitch_log.columns, reason.alias("reason"))
 
 
 def write_quarantine(tagged: DataFrame, root: str) -> tuple[str, str]:
@@ -140,7 +145,7 @@ def write_quarantine(tagged: DataFrame, root: str) -> tuple[str, str]:
 
 
 def quarantine_bad_pitches_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Tag every pitch row, store the clean and quarantine tables, and return both, tagged."""
+    """Tag every pitch row, store the clean and quarantine tables with all columns, and return each row's tag."""
     f = load_feeds(spark, tables_dir)
     root = output or new_work_dir(spark, "quarantine")
     write_quarantine(tag_bad_pitches(f.pitch_log, f.at_bats), root)

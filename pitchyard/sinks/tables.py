@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pitchyard.sinks.hadoop import exists, rename
+
 
 def is_path(target: str) -> bool:
     """A target containing '/' or a URI scheme is a storage path; otherwise a catalog table name."""
@@ -25,24 +29,63 @@ def recreate_table(spark: SparkSession, name: str, schema: T.StructType, locatio
         spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
 
 
-def reload_table(df: DataFrame, name: str) -> None:
-    """Replace every row of the existing table ``name``, binding columns by name.
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the files of a catalog table."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return details.first().data_type.rstrip("/")
+
 
-    ``insertInto`` binds by position, so the rows are first projected to the table's own column
-    order. The table definition is kept.
+def publish_all(tables: dict[str, DataFrame]) -> None:
+    """Replace the contents of several targets, storage paths (Parquet) or catalog tables: all or none.
+
+    Every table's new files are first written beside its present ones, so a failed write changes
+    nothing. Then folders change names: the present one steps aside as ``<folder>-before-<id>`` and the
+    new one takes its place. If a change of names fails, those already made are taken back. Earlier versions stay
+    where they stepped aside until their owner removes them. A catalog table keeps its
+    definition; columns are bound by name and cast to its types.
     """
-    target = df.sparkSession.table(name).columns
-    df.select(*target).write.insertInto(name, overwrite=True)
+    run = uuid.uuid4().hex
+    folders: dict[str, str] = {}
+    for target, df in tables.items():
+        spark = df.sparkSession
+        if is_path(target):
+            folder, rows, kind = target.rstrip("/"), df, "parquet"
+        else:
+            if not spark.catalog.tableExists(target):
+                df.limit(0).write.format("parquet").saveAsTable(target)
+            folder = table_location(spark, target)
+            rows = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spark.table(target).schema])
+            kind = spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'Provider'").first().data_type
+        rows.write.format(kind).save(f"{folder}-new-{run}")
+        folders[target] = folder
+    moved: list[tuple[str, str]] = []
+    try:
+        for folder in folders.values():
+            steps = [(folder, f"{folder}-before-{run}")] if exists(spark, folder) else []
+            for step in [*steps, (f"{folder}-new-{run}", folder)]:
+                rename(spark, *step)
+                moved.append(step)
+    except Exception:
+        for source, target in reversed(moved):
+            rename(spark, target, source)
+        raise
+    for target, folder in folders.items():
+        if is_path(target):
+            spark.catalog.refreshByPath(folder)
+        else:
+            spark.catalog.refreshTable(target)
+
+
+def reload_table(df: DataFrame, name: str) -> None:
+    """Replace every row of the existing table ``name``, binding columns by name; see ``publish_all``."""
+    if not df.sparkSession.catalog.tableExists(name):
+        raise ValueError(f"there is no table {name}")
+    publish_all({name: df})
 
 
 def publish(df: DataFrame, target: str) -> None:
-    """Replace the contents of ``target``: a storage path (Parquet) or a catalog table."""
-    if is_path(target):
-        df.write.mode("overwrite").parquet(target)
-    elif df.sparkSession.catalog.tableExists(target):
-        reload_table(df, target)
-    else:
-        df.write.format("parquet").saveAsTable(target)
+    """Replace the contents of one target, see ``publish_all``."""
+    publish_all({target: df})
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:

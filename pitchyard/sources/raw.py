@@ -51,7 +51,7 @@ class Feeds:
         self._dir = tables_dir
 
     def _feed(self, name: str) -> DataFrame:
-        return read_feed(self._spark, feed_path(self._dir, name), name)
+        return read_feed(self._spark, feed_path(self._dir, name), name, schemas.REQUIRED_COLUMNS[name])
 
     @cached_property
     def pitch_log(self) -> DataFrame:

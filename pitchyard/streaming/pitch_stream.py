@@ -27,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchyard import schemas
 from pitchyard.functions.codes import decode_pitch_result, decode_pitch_type
 from pitchyard.functions.dates import MICROS_PER_DAY, day_start_micros
+from pitchyard.operators.joins import HOT_KEY_MIN_ROWS, hot_keys
 from pitchyard.plans.inputs import current_at_bats, current_games
-from pitchyard.storage import store
+from pitchyard.storage import new_work_dir, store
 
 INCREMENTAL_COLUMNS = [
     "ab_id", "pitch_num", "loaded_at", "g_id", "batter_id", "pitcher_id", "ab_result", "pitch_result", "pitch_type",
@@ -43,6 +44,26 @@ def pitch_stream(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
+def join_at_bats(stream: DataFrame, lookup: DataFrame, landing: str, hot_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Arriving pitches with the columns of ``lookup`` (one row per ab_id, ids positive); pitches without an at-bat drop.
+
+    At-bats with many pitches among the files that have landed are looked up in a broadcast table,
+    at most one row for each ``hot_rows`` landed pitches. Their pitches pass the shuffle join under made-up negative ids,
+    which spread them over all tasks and match nothing there.
+    """
+    spark = stream.sparkSession
+    hot = hot_keys(spark.read.schema(schemas.PITCH_LOG).parquet(landing), "ab_id", hot_rows)
+    fields = [c for c in lookup.columns if c != "ab_id"]
+    found = F.struct(*fields)
+    few = store(lookup.join(F.broadcast(hot), "ab_id", "left_semi"), new_work_dir(spark, "hot-at-bats"))
+    marked = stream.join(F.broadcast(few.select(F.col("ab_id").alias("_hot"), found.alias("_few"))), F.col("ab_id") == F.col("_hot"), "left")
+    spread = -1 - F.pmod(F.xxhash64(*stream.columns), F.lit(1 << 30))
+    keyed = marked.withColumn("_key", F.when(F.col("_hot").isNull(), F.col("ab_id")).otherwise(spread))
+    joined = keyed.join(lookup.select(F.col("ab_id").alias("_key"), found.alias("_rest")), "_key", "left")
+    joined = joined.withColumn("_found", F.coalesce("_few", "_rest")).where("_found IS NOT NULL")
+    return joined.select(*stream.columns, "_found.*")
+
+
 def _batch_writer(output: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
@@ -61,7 +82,7 @@ def _start(df: DataFrame, checkpoint: str, mode: str, sink: Callable | str, outp
 
 def start_incremental_load(
     spark: SparkSession, landing: str, at_bats: DataFrame, output: str, checkpoint: str, lookup_dir: str,
-    available_now: bool = True,
+    available_now: bool = True, files_per_batch: int | None = 1, hot_rows: int = HOT_KEY_MIN_ROWS,
 ) -> StreamingQuery:
     """Append every arriving pitch that has an at-bat, with at-bat fields and decoded codes.
 
@@ -71,7 +92,7 @@ def start_incremental_load(
         current_at_bats(at_bats).select("ab_id", "g_id", "batter_id", "pitcher_id", F.col("event").alias("ab_result")),
         lookup_dir,
     )
-    rows = pitch_stream(spark, landing).join(lookup, "ab_id").select(
+    rows = join_at_bats(pitch_stream(spark, landing, files_per_batch), lookup, landing, hot_rows).select(
         "ab_id", "pitch_num", "loaded_at", "g_id", "batter_id", "pitcher_id", "ab_result",
         decode_pitch_result("code").alias("pitch_result"),
         decode_pitch_type("pitch_type").alias("pitch_type"),
@@ -81,11 +102,11 @@ def start_incremental_load(
 
 def start_pitch_counts(
     spark: SparkSession, landing: str, at_bats: DataFrame, output: str, checkpoint: str, lookup_dir: str,
-    available_now: bool = True,
+    available_now: bool = True, files_per_batch: int | None = 1, hot_rows: int = HOT_KEY_MIN_ROWS,
 ) -> StreamingQuery:
     """Running pitch counts per (pitcher_id, pitch_type) of arriving pitches that have an at-bat."""
     lookup = store(current_at_bats(at_bats).select("ab_id", "pitcher_id"), lookup_dir)
-    counts = pitch_stream(spark, landing).join(lookup, "ab_id").groupBy("pitcher_id", "pitch_type").agg(
+    counts = join_at_bats(pitch_stream(spark, landing, files_per_batch), lookup, landing, hot_rows).groupBy("pitcher_id", "pitch_type").agg(
         F.count(F.lit(1)).alias("n")
     )
     return _start(counts, checkpoint, "update", _batch_writer(output), available_now=available_now)
@@ -93,7 +114,7 @@ def start_pitch_counts(
 
 def start_daily_loads(
     spark: SparkSession, landing: str, output: str, checkpoint: str, allowed_delay: str = "1 hour",
-    available_now: bool = True,
+    available_now: bool = True, files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Row counts per (UTC day of receive time, at-bat); ``daily_loads`` turns them into the daily figures.
 
@@ -103,7 +124,7 @@ def start_daily_loads(
     watermark on receive time lets finished days leave the state store.
     """
     per_at_bat = (
-        pitch_stream(spark, landing)
+        pitch_stream(spark, landing, files_per_batch)
         .withWatermark("loaded_at", allowed_delay)
         .groupBy(F.window("loaded_at", "1 day"), "ab_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
@@ -122,12 +143,15 @@ def daily_loads(spark: SparkSession, output: str) -> DataFrame:
 
 def start_game_day_counts(
     spark: SparkSession, landing: str, at_bats: DataFrame, game_log: DataFrame, output: str, checkpoint: str,
-    lookup_dir: str, allowed_delay: str = "3 days", available_now: bool = True,
+    lookup_dir: str, allowed_delay: str = "3 days", available_now: bool = True, files_per_batch: int | None = 1,
+    hot_rows: int = HOT_KEY_MIN_ROWS,
 ) -> StreamingQuery:
     """Pitches per game day under an event-time watermark on the game day.
 
     Rows reach their game day through the current at-bat and current game; a row whose game day is
     older than the watermark (latest game day seen minus ``allowed_delay``) is dropped as too late.
+    A pitch can't arrive before its game, so a game day after the row's receive time is a mistyped date.
+    Such rows are left out, or one of them would push the watermark years ahead and drop all later rows.
     """
     days = current_at_bats(at_bats).select("ab_id", "g_id").join(
         current_games(game_log).select("g_id", "game_date"), "g_id"
@@ -136,8 +160,8 @@ def start_game_day_counts(
         days.select("ab_id", F.timestamp_micros(day_start_micros(F.col("game_date"))).alias("game_ts")), lookup_dir
     )
     counts = (
-        pitch_stream(spark, landing)
-        .join(lookup, "ab_id")
+        join_at_bats(pitch_stream(spark, landing, files_per_batch), lookup, landing, hot_rows)
+        .where("game_ts <= loaded_at")
         .withWatermark("game_ts", allowed_delay)
         .groupBy(F.window("game_ts", "1 day"))
         .agg(F.count(F.lit(1)).alias("n_pitches"))

@@ -58,3 +58,14 @@ def test_parse_conditions_edge_text(spark):
     assert got[2] == (None, "clear", None, None)
     assert got[3] == (70, None, 5, None)
     assert got[4] == (None, None, None, None)
+
+
+def test_exact_median_of_very_many_equal_values(spark):
+    from pyspark.sql import functions as F
+
+    from pitchyard.operators.quantiles import exact_median
+
+    df = spark.range(3_000_001).select(F.lit("g").alias("g"), F.when(F.col("id") < 1_500_000, 1.0).otherwise(2.5).alias("v"))
+    assert exact_median(df, ["g"], "v").first().median == 2.5
+    assert exact_median(df.where("id > 0"), ["g"], "v").first().median == 2.5
+    assert exact_median(df.limit(3_000_000).where("id < 3000000"), ["g"], "v").first().median == 1.75
