@@ -31,3 +31,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def create_empty(spark: SparkSession, path: str) -> None:
     store, place = _at(spark, path)
     store.create(place, False).close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    store, place = _at(spark, folder)
+    store.delete(place, True)

@@ -26,18 +26,20 @@ def collapse_copies(
     return df.groupBy(*keys).agg(*aggs)
 
 
-# Column that marks a pitch table already collapsed by ``collapse_copies`` (one row per distinct pitch).
-COPIES_COLUMN = "n_copies"
+_DISTINCT = {"distinct_pitches": True}
 
 
-def distinct_pitches(pitch_log: DataFrame) -> DataFrame:
-    """Distinct pitch rows, comparing all columns except ``loaded_at`` (which is dropped).
+def already_distinct(pitch_log: DataFrame) -> DataFrame:
+    """Declares a stored output of ``collapse_copies``, one row per distinct pitch, to be just that.
 
-    Accepts the raw pitch feed, or a stored output of ``collapse_copies`` (recognised by its
-    ``n_copies`` column), which is distinct already: then no shuffle of the wide rows is needed.
-    Storing the collapsed feed once per load and passing it to the analyses saves one full-row
-    shuffle per query.
+    Analyses that are given the declared table skip their own deduplication, and with it one shuffle
+    of whole pitch rows each.
     """
-    if COPIES_COLUMN in pitch_log.columns:
-        return pitch_log.drop("loaded_at", COPIES_COLUMN)
+    return pitch_log.withMetadata("ab_id", _DISTINCT)
+
+
+def distinct_pitches(pitch_log: DataFrame) -> DataFrame:
+    """Distinct pitch rows, comparing all columns except ``loaded_at`` (which is dropped)."""
+    if pitch_log.schema["ab_id"].metadata == _DISTINCT:
+        return pitch_log.drop("loaded_at", "n_copies")
     return pitch_log.drop("loaded_at").distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitchyard.sinks.hadoop import create_empty, list_names
+from pitchyard.files import create_empty, list_names
 
 # Quote with '"' and escape it by doubling; keep surrounding spaces. NULL is written as an empty
 # unquoted field, an empty string as "" (quoted), so a reader can tell them apart.

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pitchyard.sinks.hadoop import exists, rename
+from pitchyard.files import exists, rename
 
 
 def is_path(target: str) -> bool:

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchyard.files import remove
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared work folder, ``spark.checkpoint.dir``.
@@ -27,9 +29,23 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+#: Folders that this process has handed out and not removed yet.
+_made: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared work folder (created by whoever writes to it)."""
-    return f"{shared_dir(spark)}/pitchyard-{label}-{uuid.uuid4().hex}"
+    _made.append(f"{shared_dir(spark)}/pitchyard-{label}-{uuid.uuid4().hex}")
+    return _made[-1]
+
+
+def remove_work(spark: SparkSession) -> None:
+    """Remove all work folders that this process made.
+
+    Results are DataFrames that still read from them, so call this once the results are saved elsewhere.
+    """
+    while _made:
+        remove(spark, _made.pop())
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchyard import schemas
+from pitchyard.files import exists, list_names
 from pitchyard.functions.codes import decode_pitch_result, decode_pitch_type
 from pitchyard.functions.dates import MICROS_PER_DAY, day_start_micros
 from pitchyard.operators.joins import HOT_KEY_MIN_ROWS, hot_keys
@@ -176,7 +177,31 @@ def start_game_day_counts(
 
 def latest_emitted(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
     """The current result of an update-mode job: per key, the row from the latest batch."""
-    emitted = spark.read.parquet(output)
+    return _latest(_emitted(spark, output), keys).drop("batch_id")
+
+
+def compact_emitted(spark: SparkSession, output: str, keys: list[str]) -> None:
+    """Put the current result into one table beside ``output``, so that later reads skip the batches it covers.
+
+    The last batch is left out, since a restarted stream may write it again. Batch folders stay.
+    """
+    emitted = _emitted(spark, output)
+    last = emitted.agg(F.max("batch_id")).first()[0]
+    if last:
+        _latest(emitted.where(F.col("batch_id") < last), keys).write.mode("overwrite").parquet(f"{output}-compacted/upto={last - 1}")
+
+
+def _emitted(spark: SparkSession, output: str) -> DataFrame:
+    batches = spark.read.parquet(output)
+    folder = f"{output}-compacted"
+    done = [int(name.removeprefix("upto=")) for name in list_names(spark, folder) if name.startswith("upto=")] if exists(spark, folder) else []
+    if not done:
+        return batches
+    compacted = spark.read.parquet(f"{folder}/upto={max(done)}")
+    return batches.where(F.col("batch_id") > max(done)).unionByName(compacted)
+
+
+def _latest(emitted: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in emitted.columns if c not in keys and c != "batch_id"]
     latest = emitted.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.`{c}`").alias(c) for c in values])
+    return latest.select(*keys, "_r.*")

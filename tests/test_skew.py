@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from pitchyard.operators.dedup import already_distinct
 from pitchyard.operators.joins import expand_left, hot_keys, join_hot_aware
 from pitchyard.plans.inputs import pitches_with_at_bats
 from pitchyard.sources.raw import load_feeds
@@ -44,7 +45,7 @@ def test_analyses_accept_a_stored_collapsed_feed(spark, sf001, scratch_dir):
 
     feeds = load_feeds(spark, sf001)
     quality.dedup_pitch_log(feeds.pitch_log).write.parquet(f"{scratch_dir}/collapsed")
-    collapsed = spark.read.parquet(f"{scratch_dir}/collapsed")
+    collapsed = already_distinct(spark.read.parquet(f"{scratch_dir}/collapsed"))
     for fn in [at_bats.pitcher_season_summary, pitches.pitcher_arsenal, pitches.first_pitch_strike_rate]:
         from_raw = Counter(map(tuple, fn(at_bats=feeds.at_bats, pitch_log=feeds.pitch_log).collect()))
         from_collapsed = fn(at_bats=feeds.at_bats, pitch_log=collapsed)

@@ -48,6 +48,10 @@ def test_running_counts_equal_batch_counts(spark, sf0001, scratch_dir):
     cab = current_at_bats(feeds.at_bats).select("ab_id", "pitcher_id")
     want = feeds.pitch_log.join(cab, "ab_id").groupBy("pitcher_id", "pitch_type").count()
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    S.compact_emitted(spark, f"{work}/out", ["pitcher_id", "pitch_type"])
+    compacted = S.latest_emitted(spark, f"{work}/out", ["pitcher_id", "pitch_type"])
+    assert Counter(map(tuple, compacted.collect())) == Counter(map(tuple, want.collect()))
+    assert "compacted" in " ".join(compacted.inputFiles())
 
 
 def test_hot_at_bats_give_the_same_rows_as_the_plain_join(spark, sf0001, scratch_dir):
