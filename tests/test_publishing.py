@@ -105,3 +105,27 @@ def test_feeds_may_lack_columns_that_no_table_needs(spark, sf0001, scratch_dir):
         spark.read.parquet(f"{sf0001}/{feed}.parquet").drop("nasty", "inning").write.parquet(f"{scratch_dir}/{feed}.parquet")
     feeds = load_feeds(spark, scratch_dir)
     assert R.build_pitches(feeds.pitch_log, feeds.at_bats, feeds.player_names).count() > 0
+
+
+def test_daily_refresh_builds_late_pairs_and_updates_games(spark, sf0001, scratch_dir):
+    """Rows made up for the test: an at-bat published without pitches, a pitch without its at-bat, and their other halves."""
+    feeds = load_feeds(spark, sf0001)
+
+    def rows(feed, **columns):
+        ids = spark.createDataFrame(list(zip(*columns.values())), list(columns))
+        return feed.limit(1).drop(*columns).crossJoin(ids).select(*feed.columns)
+
+    at_bats, pitches = [rows(feeds.at_bats, ab_id=[i]) for i in (1, 2, 3)], [rows(feeds.pitch_log, ab_id=[i]) for i in (1, 2, 3)]
+    games = [rows(feeds.game_log, g_id=[i]) for i in (7, 8)]
+    R.build_pitches(pitches[1].union(pitches[2]), at_bats[0].union(at_bats[2]), feeds.player_names).write.parquet(f"{scratch_dir}/p")
+    R.build_games(games[0]).write.parquet(f"{scratch_dir}/g")
+    for name, parts in (("at_bats", at_bats), ("pitch_log", pitches), ("game_log", games)):
+        for part in parts:
+            part.write.mode("append").parquet(f"{scratch_dir}/feeds/{name}.parquet")
+    feeds.player_names.write.parquet(f"{scratch_dir}/feeds/player_names.parquet")
+    everything = load_feeds(spark, f"{scratch_dir}/feeds")
+    for _ in range(2):
+        got = R.daily_refresh(everything, pitches[0], at_bats[1], games[1], f"{scratch_dir}/p", f"{scratch_dir}/g")
+        want = R.build_pitches(everything.pitch_log, everything.at_bats, everything.player_names)
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+        assert sorted(r.g_id for r in spark.read.parquet(f"{scratch_dir}/g").collect()) == ["7", "8"]
