@@ -21,7 +21,7 @@ from pitchyard.functions.codes import (
     decode_sql,
     normalized_code,
 )
-from pitchyard.operators.joins import stored_broadcast
+from pitchyard.operators.joins import join_hot_aware, stored_broadcast
 from pitchyard.operators.quantiles import exact_median
 from pitchyard.operators.sequences import successor_pairs
 from pitchyard.plans.inputs import (
@@ -230,8 +230,8 @@ def pitch_sequence_transitions(pitch_log: DataFrame) -> DataFrame:
         clean_pitches(pitch_log).select("ab_id", "pitch_num", "ptype"),
         new_work_dir(pitch_log.sparkSession, "pitch-sequences"),
     )
-    clashes = pitches.groupBy("ab_id", "pitch_num").count().where("count > 1").select("ab_id").distinct()
-    ordered = pitches.join(stored_broadcast(clashes, "pitch-number-clashes"), "ab_id", "left_anti")
+    clashes = pitches.groupBy("ab_id", "pitch_num").count().where("count > 1").select("ab_id", F.lit(True).alias("clash")).distinct()
+    ordered = join_hot_aware(pitches, clashes, "ab_id", how="left").where("clash IS NULL").drop("clash")
     pairs = successor_pairs(ordered, "ab_id", "pitch_num", "ptype", names=("from_type", "to_type"))
     counted = pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("n"))
     return _with_share(counted, ["from_type"])
@@ -345,8 +345,11 @@ def pitch_facts(pitch_log: DataFrame, at_bats: DataFrame, game_log: DataFrame) -
 
 
 def write_pitch_facts(facts: DataFrame, path: str) -> DataFrame:
-    """Store the pitch facts partitioned by season, replacing earlier contents; return the stored table."""
-    facts.write.mode("overwrite").partitionBy("season").parquet(path)
+    """Store the pitch facts partitioned by season, replacing earlier contents; return the stored table.
+
+    Rows are first gathered by season in parts of even size, so a season gets a few large files.
+    """
+    facts.hint("rebalance", "season").write.mode("overwrite").partitionBy("season").parquet(path)
     return facts.sparkSession.read.parquet(path).select(*PITCH_FACT_COLUMNS)
 
 
