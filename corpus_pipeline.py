@@ -14,8 +14,8 @@ from pitchyard import storage
 from pitchyard.llm import decontamination, language, packing, simhash, substrings
 from pitchyard.llm.tokens import word_tokenizer
 
-#: A document must have a language that at least this share of its words is in.
-MAIN_LANGUAGE_SHARE = 0.5
+#: A document must have a language that at least this share of its words is in. Texts in two or three languages stay.
+MAIN_LANGUAGE_SHARE = 0.3
 
 
 def row_key() -> Column:
