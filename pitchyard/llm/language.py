@@ -9,13 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, StringType
+from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
 from pitchyard.llm.words import FACTOR, byte_class, slices
 
 #: Three-byte runs are counted in so many buckets. A model takes 64 KB a language.
 BUCKETS = 1 << 14
 UNKNOWN = "und"
+#: Texts are worked on in slices of about so many bytes, at about 50 bytes of memory each.
+SLICE_BYTES = 1_000_000
 SPACE = 0x20
 #: A-Z and a-z stay, as all that isn't ASCII; other bytes become spaces.
 LETTERS = byte_class((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
@@ -46,7 +48,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = batch[0].to_pylist()
-            for first, texts in slices(pa.array([t.as_py().lower() if t.is_valid else None for t in batch[1]], pa.string())):
+            for first, texts in slices([(t.as_py() or "").lower() for t in batch[1]], max_bytes=SLICE_BYTES):
                 buckets, words, before = grams(texts)
                 edges = np.append(words, len(buckets))[before]
                 for k in range(len(texts)):
@@ -111,14 +113,14 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str
     ``und`` with score 0. Words are judged as wholes, so a text may mix languages.
     """
     langs, table = model
-    given = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(text_col).cast("string").alias("text"))
-    schema = given.select("row").schema.add("lang_pred", "string").add("score", "double").add("languages", MapType(StringType(), DoubleType()))
+    given = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    schema = StructType([*given.schema.fields]).add("lang_pred", "string").add("score", "double").add("languages", MapType(StringType(), DoubleType()))
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py() or "" for t in batch[1]]
+            texts = [t or "" for t in batch[0].field(text_col).cast(pa.string()).to_pylist()]
             result: list[dict[int, float]] = []
-            for first, part in slices(pa.array([t.lower() for t in texts], pa.string())):
+            for first, part in slices([t.lower() for t in texts], max_bytes=SLICE_BYTES):
                 buckets, words, before = grams(part)
                 by_word = np.stack([np.add.reduceat(row[buckets], words) for row in table], axis=1) if len(words) and langs else None
                 for k in range(len(part)):

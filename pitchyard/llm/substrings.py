@@ -127,18 +127,20 @@ def remove_repeats(docs: DataFrame, n_words: int = 35, id_col: str = "doc_id", t
     if not ANCHOR_WORDS <= n_words <= ANCHOR_WORDS + 62:
         raise ValueError(f"n_words must be from {ANCHOR_WORDS} to {ANCHOR_WORDS + 62}")
     spark = docs.sparkSession
-    keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(id_col, text_col).alias("doc_key"), F.col(text_col).cast("string").alias("text"))
-    texts = keyed.select("doc_key", "text")
+    key = F.xxhash64(id_col, text_col).alias("doc_key")
+    texts = docs.select(key, F.col(text_col).cast("string").alias("text"))
     found = storage.store(spans(texts, n_words), storage.new_work_dir(spark, "anchors"))
     repeated = storage.store(repeated_spans(found, texts, n_words), storage.new_work_dir(spark, "repeated"))
     places = found.join(repeated, ["anchor", "span"]).groupBy("doc_key").agg(F.collect_list(F.struct("first", "windows", "repeated")).alias("spans"))
     places = storage.store(places, storage.new_work_dir(spark, "places"))
-    joined = keyed.join(places, "doc_key", "left").select("row", "text", "spans")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key)
+    joined = rows.join(places, "doc_key", "left").select("row", "spans")
     schema = StructType(joined.schema.fields[:1]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            result = [kept_words(t.as_py(), s.as_py(), n_words) for t, s in zip(batch[1], batch[2], strict=True)]
+            texts = batch[0].field(text_col).cast(pa.string())
+            result = [kept_words(t.as_py(), s.as_py(), n_words) for t, s in zip(texts, batch[1], strict=True)]
             columns = [pa.array([r[i] for r in result], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.string()])]
             yield pa.record_batch([batch[0], *columns], names=["row", "n_words", "n_removed", "kept"])
 

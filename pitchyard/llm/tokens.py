@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 #: Words remembered by each worker process, about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 #: Plain Latin letters, whose lower-case form and spelling in bytes don't depend on their neighbours, and the marks after them.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 

@@ -81,15 +81,18 @@ class Runs:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
 
 
-def slices(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, list[bytes]]]:
-    """A column's texts as UTF-8 in slices of bounded size, each with its first row's number; null is empty."""
+def slices(texts: pa.Array | list[str | None], lower: bool = False, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts as UTF-8 in slices of about ``max_bytes``, each with its first row's number; null is empty.
+
+    ``lower`` lower-cases A-Z only.
+    """
     held: list[bytes] = []
     first = size = 0
     for i, text in enumerate(texts):
-        raw = (text.as_py() or "").encode()
+        raw = ((text.as_py() if isinstance(text, pa.Scalar) else text) or "").encode()
         held.append(raw.lower() if lower else raw)
         size += len(raw)
-        if size >= SLICE_BYTES:
+        if size >= max_bytes:
             yield first, held
             held, first, size = [], i + 1, 0
     if held:
