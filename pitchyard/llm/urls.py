@@ -28,8 +28,12 @@ def grams(text: Column) -> Column:
     marked = F.concat(F.lit("^"), F.regexp_replace(text, "[0-9]+", "0"), F.lit("$"))
 
     def runs(letters: Column) -> Column:
-        starts = [F.sequence(F.lit(1), F.greatest(F.size(letters) - n + 1, F.lit(1))) for n in GRAM_SIZES]
-        return F.concat(*[F.transform(s, lambda i, n=n: F.array_join(F.slice(letters, i, n), "")) for n, s in zip(GRAM_SIZES, starts, strict=True)])
+        def of_size(n: int) -> Column:
+            # transform gives a function with a second parameter, even one with a default, the place as well.
+            starts = F.sequence(F.lit(1), F.greatest(F.size(letters) - n + 1, F.lit(1)))
+            return F.transform(starts, lambda i: F.array_join(F.slice(letters, i, n), ""))
+
+        return F.concat(*[of_size(n) for n in GRAM_SIZES])
 
     # The letters are split once: inside the outer transform they are a value, not an expression run again for each place.
     return F.flatten(F.transform(F.array(F.split(marked, "")), runs))

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from pitchyard.llm import urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow", "example.com/de/": "block"}
@@ -25,6 +27,12 @@ def test_parts_and_rules(spark):
     assert all(r.verdict == RULES.get(r.rule, "allow") for r in got)
 
 
+def test_grams_are_all_runs_of_three_to_five_characters(spark):
+    got = spark.createDataFrame([("ab12c",), ("",)], "t string").select(urls.grams(F.col("t")).alias("g")).collect()
+    assert got[0].g == ["^ab", "ab0", "b0c", "0c$", "^ab0", "ab0c", "b0c$", "^ab0c", "ab0c$"]
+    assert got[1].g == ["^$"] * 3
+
+
 def test_classifier_judges_new_hosts_without_python(spark):
     model = urls.learn(spark.createDataFrame(LABELLED, "url string, blocked int"))
     names = ["http://www.best-casino.example.com/fr/7", "http://museum.example.com/fr/7", "http://x.casino.net/", "http://" + "a" * 20_000]
