@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -73,10 +74,14 @@ def exchange(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, capacity:
     free = np.where(fill > 0, capacity - fill, 0)
     free[giver] = 0
     own = np.flatnonzero(bins == giver)
+    own = own[np.argsort(lengths[own], kind="stable")]
+    # Only lengths matter: one piece of each, and two where there are two, stand for all others.
+    one = own[np.unique(lengths[own], return_index=True)[1]]
+    twins = {int(lengths[i]): (i, j) for i, j in itertools.pairwise(own) if lengths[i] == lengths[j]}
     other = np.flatnonzero((free > 0)[bins])
     size, target = lengths[other], bins[other]
     best = (0, (), -1, -1)  # tokens that leave, pieces that leave, bin they go to, piece that comes back
-    for out in [(i,) for i in own] + [(i, j) for n, i in enumerate(own[:64]) for j in own[n + 1 : 64]]:
+    for out in [(i,) for i in one] + list(itertools.combinations(one, 2)) + list(twins.values()):
         given = int(lengths[list(out)].sum())
         holds = (free >= given) & (fill + given > fill[giver])
         if given > best[0] and holds.any():

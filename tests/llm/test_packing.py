@@ -41,6 +41,13 @@ def test_search_reaches_the_fewest_bins(lengths, bins, how):
     assert len(set(packing.improve(lengths, np.array(bins), 10))) == -(-lengths.sum() // 10)
 
 
+def test_exchange_considers_all_lengths_in_a_bin_of_many_pieces():
+    lengths, bins = np.array([10] * 65 + [13, 13, 25, 974]), np.array([0] * 67 + [1, 1])
+    fill = np.bincount(bins, lengths).astype(np.int64)
+    assert packing.exchange(lengths, bins, fill, 1000, 0)
+    assert list(fill) == list(np.bincount(bins, lengths)) == [675, 1000]
+
+
 def test_packs_every_token_once(spark):
     rows = [(1, "one two three"), (2, None), (3, ""), (4, "word " * 70), (4, "word " * 70), (None, "x")]
     docs = spark.createDataFrame([(*r, 9, 9) for r in rows], "doc_id long, text string, piece int, length int")
