@@ -115,6 +115,12 @@ def repeated_spans(found: DataFrame, docs: DataFrame, n_words: int) -> DataFrame
     return whole.union(extended.join(often, ["anchor", "span"], "left_anti"))
 
 
+def spans_by_text(found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The spans of each text (doc_key) that have repeated windows, each span once however many rows hold the text."""
+    spans = found.join(repeated, ["anchor", "span"]).select("doc_key", "first", "windows", "repeated").distinct()
+    return spans.groupBy("doc_key").agg(F.collect_list(F.struct("first", "windows", "repeated")).alias("spans"))
+
+
 def remove_repeats(docs: DataFrame, n_words: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` without the passages of ``n_words`` or more words that also occur elsewhere.
 
@@ -131,8 +137,7 @@ def remove_repeats(docs: DataFrame, n_words: int = 35, id_col: str = "doc_id", t
     texts = docs.select(key, F.col(text_col).cast("string").alias("text"))
     found = storage.store(spans(texts, n_words), storage.new_work_dir(spark, "anchors"))
     repeated = storage.store(repeated_spans(found, texts, n_words), storage.new_work_dir(spark, "repeated"))
-    places = found.join(repeated, ["anchor", "span"]).groupBy("doc_key").agg(F.collect_list(F.struct("first", "windows", "repeated")).alias("spans"))
-    places = storage.store(places, storage.new_work_dir(spark, "places"))
+    places = storage.store(spans_by_text(found, repeated), storage.new_work_dir(spark, "places"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key)
     joined = rows.join(places, "doc_key", "left").select("row", "spans")
     schema = StructType(joined.schema.fields[:1]).add("n_words", "long").add("n_removed", "long").add("kept", "string")

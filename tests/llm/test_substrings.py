@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from pitchyard.llm.substrings import remove_repeats
+from pitchyard.llm.substrings import remove_repeats, spans_by_text
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -58,5 +58,12 @@ def test_repeated_rows_and_null_ids_are_copies(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (1, 50), (1, 50), (2, 0)]
 
 
+def test_spans_of_a_text_are_gathered_once_for_all_its_copies(spark):
+    found = spark.createDataFrame([(1, 0, 16, 5, 6), (1, 16, 4, 7, 8)] * 50 + [(2, 3, 16, 5, 6)], "doc_key long, first int, windows int, anchor long, span long")
+    repeated = spark.createDataFrame([(5, 6, -1), (7, 8, 3)], "anchor long, span long, repeated long")
+    got = {r.doc_key: sorted(tuple(s) for s in r.spans) for r in spans_by_text(found, repeated).collect()}
+    assert got == {1: [(0, 16, -1), (16, 4, 3)], 2: [(3, 16, -1)]}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
