@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchyard import storage
+from pitchyard.llm.tasks import in_tasks
 from pitchyard.llm.words import LETTERS_AND_DIGITS, Words, slices
 
 #: Phrases searched for at once; they are sent to every task, about 100 bytes each.
@@ -46,7 +47,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 }
                 yield pa.RecordBatch.from_pylist([row], SEGMENT)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(segments, SEGMENT_SCHEMA)
+    return in_tasks(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), segments, SEGMENT_SCHEMA)
 
 
 def phrases(items: Iterator[tuple[str, str]], n_words: int) -> Iterator[tuple[str, np.ndarray]]:
@@ -142,7 +143,7 @@ def search(index: DataFrame, wanted: list[tuple[str, np.ndarray]], slop: int = 0
             columns = ["segment", "place", "doc_id", "n_words", "n_hit", "n_near", "hits", "items"]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names=columns)
 
-    return index.mapInArrow(searched, MATCH_SCHEMA)
+    return in_tasks(index, searched, MATCH_SCHEMA)
 
 
 def benchmark_matches(

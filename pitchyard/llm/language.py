@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
+from pitchyard.llm.tasks import in_tasks
 from pitchyard.llm.words import FACTOR, byte_class, slices
 
 #: Three-byte runs are counted in so many buckets. A model takes 64 KB a language.
 BUCKETS = 1 << 14
 UNKNOWN = "und"
-#: Texts are worked on in slices of about so many bytes, at about 50 bytes of memory each.
+#: Texts are worked on in slices of about so many bytes, at about 50 bytes of memory each, and longer texts in parts.
 SLICE_BYTES = 1_000_000
 SPACE = 0x20
 #: A-Z and a-z stay, as all that isn't ASCII; other bytes become spaces.
@@ -29,6 +30,22 @@ def has_letter(text: str) -> bool:
     return any(m[0].isalpha() for m in WORD.finditer(text))
 
 
+def parts(text: bytes) -> list[bytes]:
+    """A text cut at spaces into parts of at most ``SLICE_BYTES``; where there is no space it is cut anyway."""
+    found, start = [], 0
+    while len(text) - start > SLICE_BYTES:
+        end = text.rfind(b" ", start + 1, start + SLICE_BYTES)
+        end = start + SLICE_BYTES if end < 0 else end
+        found.append(text[start:end])
+        start = end
+    return [*found, text[start:]]
+
+
+def lower_slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Lower-cased texts in slices, read one by one; see :func:`slices`."""
+    return slices(((t.as_py() or "").lower() for t in texts), max_bytes=SLICE_BYTES)
+
+
 def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For all texts in a row: the bucket of the three bytes around each letter, each word's first, and each text's first word."""
     raw = BYTE_TO_LETTER[np.frombuffer(b" " + b" ".join(texts) + b"  ", np.uint8)]
@@ -48,7 +65,12 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = batch[0].to_pylist()
-            for first, texts in slices([(t.as_py() or "").lower() for t in batch[1]], max_bytes=SLICE_BYTES):
+            for first, texts in lower_slices(batch[1]):
+                if len(texts) == 1:
+                    own = counts.setdefault(langs[first], np.zeros(BUCKETS, np.int64))
+                    for part in parts(texts[0]):
+                        own += np.bincount(grams([part])[0], minlength=BUCKETS)
+                    continue
                 buckets, words, before = grams(texts)
                 edges = np.append(words, len(buckets))[before]
                 for k in range(len(texts)):
@@ -58,7 +80,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
             some = np.flatnonzero(n)
             yield pa.record_batch([pa.array([lang] * len(some), pa.string()), pa.array(some), pa.array(n[some])], names=["lang", "bucket", "n"])
 
-    rows = labelled.mapInArrow(counted, "lang string, bucket long, n long")
+    rows = in_tasks(labelled, counted, "lang string, bucket long, n long")
     return rows.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
 
@@ -106,6 +128,17 @@ def mixture(likelihood: np.ndarray) -> dict[int, float]:
     return found
 
 
+def word_likelihoods(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-likelihood of each word of all texts in each language, and the number of words before each text and the end."""
+    if len(texts) == 1 and len(texts[0]) > SLICE_BYTES:
+        found = np.concatenate([word_likelihoods([part], table)[0] for part in parts(texts[0])])
+        return found, np.array([0, len(found)])
+    buckets, words, before = grams(texts)
+    if not len(words):
+        return np.empty((0, len(table)), np.float32), before
+    return np.stack([np.add.reduceat(row[buckets], words) for row in table], axis=1), before
+
+
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str = "text") -> DataFrame:
     """``row`` (each input row as a struct), lang_pred (its main language), score (that one's share) and languages (all shares).
 
@@ -118,21 +151,21 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch[0].field(text_col).cast(pa.string()).to_pylist()]
             result: list[dict[int, float]] = []
-            for first, part in slices([t.lower() for t in texts], max_bytes=SLICE_BYTES):
-                buckets, words, before = grams(part)
-                by_word = np.stack([np.add.reduceat(row[buckets], words) for row in table], axis=1) if len(words) and langs else None
-                for k in range(len(part)):
-                    a, b = before[k : k + 2]
-                    result.append(mixture(by_word[a:b]) if langs and b > a and has_letter(texts[first + k]) else {})
+            for _, texts in lower_slices(batch[0].field(text_col).cast(pa.string())):
+                if not langs:
+                    result += [{} for _ in texts]
+                    continue
+                by_word, before = word_likelihoods(texts, table)
+                for text, a, b in zip(texts, before, before[1:], strict=False):
+                    result.append(mixture(by_word[a:b]) if b > a and has_letter(text.decode()) else {})
             shares = [{langs[i]: s for i, s in r.items()} for r in result]
             main = [max(s, key=s.get) if s else UNKNOWN for s in shares]
             columns = [pa.array(main, pa.string()), pa.array([s.get(m, 0.0) for s, m in zip(shares, main, strict=True)], pa.float64())]
             columns.append(pa.array([list(s.items()) for s in shares], pa.map_(pa.string(), pa.float64())))
             yield pa.record_batch([batch[0], *columns], names=["row", "lang_pred", "score", "languages"])
 
-    return given.mapInArrow(judged, schema)
+    return in_tasks(given, judged, schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -11,6 +11,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchyard.llm.tasks import in_tasks
+
 #: Letters, digits and all that isn't ASCII form words; what lies between them is one space.
 BETWEEN_WORDS = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: A notice may have one error for so many characters.
@@ -116,7 +118,7 @@ def scan(docs: DataFrame, notices: list[str], id_col: str = "doc_id", text_col:
             columns = [batch[0], pa.array([n for n, _ in found], pa.int64()), pa.array([m for _, m in found], pa.list_(MATCH))]
             yield pa.record_batch(columns, names=["doc_id", "n_words", "matches"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(scanned, SCAN_SCHEMA)
+    return in_tasks(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), scanned, SCAN_SCHEMA)
 
 
 def license_labels(scanned: DataFrame, names: dict[str, str] = NAMES, openings: dict[str, str] = OPENINGS) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Vectors in one shard's tree, and queries that search it together.
+from pitchyard.llm.tasks import in_tasks
+
+#: Vectors in one shard's tree.
 SHARD_ROWS = 16_384
-QUERY_ROWS = 4_096
 LEAF_ROWS = 64
 
 
@@ -51,6 +55,13 @@ class Tree:
             self.limits = [(distance[side].min(), distance[side].max()) for side in (inner, ~inner)]
             self.ids, self.vectors = ids[:1], vectors[:1]
 
+    @classmethod
+    def of(cls, parts: list[tuple[np.ndarray, np.ndarray]], copies: int) -> Tree:
+        """A tree of all parts (ids and vectors), with at most ``copies`` of equal vectors."""
+        ids, vectors = (np.concatenate(c) for c in zip(*parts, strict=True))
+        kept = np.random.default_rng(0).permutation(distinct_first(ids, vectors, copies))
+        return cls(ids[kept], vectors[kept])
+
     def search(self, best: Best, rows: np.ndarray, factor: float) -> None:
         """Searches for the queries ``rows`` together; each goes to the nearer side first.
 
@@ -100,34 +111,40 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, factor: float = 1.
     vec_id take no part. Vectors of different lengths are never compared. Rows that share a vec_id are one
     vector's copies only if their vectors are equal; a query is answered once for each distinct row.
 
-    Vectors are dealt into shards and queries into blocks by hashes, and each pair of a shard and a block
-    is one task's work, so neither has to fit in one place as a whole.
+    Vectors are dealt into shards by a hash. Each shard's tree is built once, by one task, and the queries then
+    pass through it batch by batch, so vectors move once however many queries there are.
     """
     own = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"), queries.alias("is_query"))
     own = own.where(usable(F.col("vector"))).where("vec_id IS NOT NULL").distinct().withColumn("size", F.size("vector"))
-    n, n_queries = own.agg(F.count("*"), F.count_if("is_query")).first()
-    shards, blocks = max(1, -(-n // shard_rows)), max(1, -(-n_queries // QUERY_ROWS))
-
-    def dealt(rows: DataFrame, mine: str, parts: int, other: str, others: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(mine)
-        return rows.select("size", "vec_id", "vector", part, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
-
-    keys = ["size", "shard", "block"]
-    stored = dealt(own, "shard", shards, "block", blocks).groupBy(keys)
-    asked = dealt(own.where("is_query"), "block", blocks, "shard", shards).groupBy(keys)
-
-    def searched(rows: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or asking.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        ids, matrix = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
-        kept = distinct_first(ids, matrix, k + 1)
-        kept = np.random.default_rng(0).permutation(kept)
-        best = Best(np.stack(asking["vector"].to_numpy()), asking["vec_id"].to_numpy(), k)
-        Tree(ids[kept], matrix[kept]).search(best, np.arange(len(asking)), factor)
-        row, place = np.nonzero(np.isfinite(best.distance))
-        return pd.DataFrame({"query_id": best.own[row], "vec_id": best.id[row, place], "score": best.distance[row, place]})
-
-    found = stored.cogroup(asked).applyInPandas(searched, "query_id long, vec_id long, score double").distinct()
+    shards = max(1, -(-own.count() // shard_rows))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
+    stored = own.select("size", shard.alias("shard"), F.lit(0).alias("asks"), "vec_id", "vector")
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
+    asked = own.where("is_query").select("size", everywhere.alias("shard"), F.lit(1).alias("asks"), "vec_id", "vector")
+    met = stored.union(asked).repartition("size", "shard").sortWithinPartitions("size", "shard", "asks")
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, tree = None, [], None
+        for batch in batches:
+            size, place, asks, ids = (batch[i].to_numpy() for i in range(4))
+            edges = np.flatnonzero((np.diff(size) != 0) | (np.diff(place) != 0) | (np.diff(asks) != 0)) + 1
+            for a, b in itertools.pairwise([0, *edges.tolist(), len(ids)]):
+                if a == b:
+                    continue
+                if current != (size[a], place[a]):
+                    current, parts, tree = (size[a], place[a]), [], None
+                matrix = batch[4].slice(a, b - a).flatten().to_numpy().reshape(b - a, size[a])
+                if not asks[a]:
+                    parts.append((ids[a:b], matrix))
+                elif parts or tree:
+                    tree = tree or Tree.of(parts, k + 1)
+                    parts = []
+                    best = Best(matrix, ids[a:b], k)
+                    tree.search(best, np.arange(b - a), factor)
+                    row, rank = np.nonzero(np.isfinite(best.distance))
+                    yield pa.record_batch([pa.array(c) for c in (best.own[row], best.id[row, rank], best.distance[row, rank])], names=["query_id", "vec_id", "score"])
+
+    found = in_tasks(met, searched, "query_id long, vec_id long, score double").distinct()
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

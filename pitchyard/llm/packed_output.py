@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchyard import storage
-from pitchyard.llm.tokens import encoder, id_type, word_tokenizer
+from pitchyard.llm.tasks import in_tasks
+from pitchyard.llm.tokens import TextEncoder, id_type, word_tokenizer
 
-#: A task packs about so many tokens together and carries its emptiest rows over to the next lot.
+#: A task packs about so many tokens together and carries the emptiest of its rows, one in so many, over to the next lot.
 LOT_TOKENS = 4_000_000
+ROWS_PER_CARRIED = 16
 ROW_SCHEMA = "sequence_id long, ids binary, positions binary, cumulative_lengths array<int>, segments array<struct<doc_id:long,start:long>>"
 SEGMENTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64())]))
 #: (doc_id, ids that the document has before this piece, ids as bytes)
@@ -78,14 +80,14 @@ def packed_rows(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int
     starts with 0 and has the end of each segment; ids after the last are ``pad_id``. ``segments`` says
     which document each came from and how many of its ids precede it. Null and empty texts are
     ``end_id`` alone and repeated rows are separate documents. Rows are packed within their task, without a
-    shuffle; only a task's last row or so stays underfull.
+    shuffle, some million tokens at a time, and the emptiest rows again with the next ones.
     """
     kind = id_type(tokenizer)
     width = np.dtype(kind).itemsize
     end, pad = (np.array([i], kind).tobytes() for i in (end_id, pad_id))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encode = encoder(tokenizer, kind).encode
+        encode = TextEncoder(tokenizer, kind).encode
         for batch in batches:
             for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
                 ids = encode(text.as_py()) + end
@@ -111,9 +113,10 @@ def packed_rows(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int
             else:
                 source = None
             lot = [[waiting[i] for i in b] for b in best_fit_decreasing([len(p[2]) // width for p in waiting], length)]
-            full = lot if source is None else [b for b in lot if sum(len(p[2]) for p in b) >= 0.98 * length * width]
-            waiting = [] if source is None else [p for b in lot if sum(len(p[2]) for p in b) < 0.98 * length * width for p in b]
-            held = 0
+            lot.sort(key=lambda b: sum(len(p[2]) for p in b))
+            carried = 0 if source is None else len(lot) // ROWS_PER_CARRIED
+            full, waiting = lot[carried:], [p for b in lot[:carried] for p in b]
+            held = sum(len(p[2]) for p in waiting) // width
             for first in range(0, len(full), 500):
                 columns = zip(*[row(next(numbers), b) for b in full[first : first + 500]], strict=True)
                 types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int32()), SEGMENTS]
@@ -122,7 +125,7 @@ def packed_rows(docs: DataFrame, tokenizer: str, length: int = 4096, end_id: int
             if source is None:
                 return
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(packed, ROW_SCHEMA)
+    return in_tasks(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), packed, ROW_SCHEMA)
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer: str, **options) -> DataFrame:

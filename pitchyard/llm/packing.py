@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import zlib
 from collections.abc import Iterator
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchyard import storage
-from pitchyard.llm.tokens import encoder, word_tokenizer
+from pitchyard.llm.tasks import in_tasks
+from pitchyard.llm.tokens import TextEncoder, word_tokenizer
 
 #: Pieces packed together in one task. Each group ends with at most a few sequences short of full.
 GROUP_PIECES = 25_000
+#: The search for fewer sequences ends after so many rounds without success.
+IDLE_ROUNDS = 3
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -32,7 +36,7 @@ def token_pieces(
     closing = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = TextEncoder(tokenizer).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):
@@ -45,7 +49,7 @@ def token_pieces(
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(cut, PIECE_SCHEMA)
+    return in_tasks(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), cut, PIECE_SCHEMA)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -69,57 +73,106 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def exchange(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, capacity: int, giver: int) -> bool:
-    """The exchange that takes most tokens out of ``giver`` into a bin that is as full or ends fuller; False if there is none."""
-    free = np.where(fill > 0, capacity - fill, 0)
-    free[giver] = 0
-    own = np.flatnonzero(bins == giver)
-    own = own[np.argsort(lengths[own], kind="stable")]
-    # Only lengths matter: one piece of each, and two where there are two, stand for all others.
-    one = own[np.unique(lengths[own], return_index=True)[1]]
-    twins = {int(lengths[i]): (i, j) for i, j in itertools.pairwise(own) if lengths[i] == lengths[j]}
-    other = np.flatnonzero((free > 0)[bins])
-    size, target = lengths[other], bins[other]
-    best = (0, (), -1, -1)  # tokens that leave, pieces that leave, bin they go to, piece that comes back
-    for out in [(i,) for i in one] + list(itertools.combinations(one, 2)) + list(twins.values()):
-        given = int(lengths[list(out)].sum())
-        holds = (free >= given) & (fill + given > fill[giver])
-        if given > best[0] and holds.any():
-            best = (given, out, int(np.where(holds, free, capacity + 1).argmin()), -1)
-        gain = given - size
-        gain = np.where((gain <= free[target]) & (fill[target] + gain > fill[giver]), gain, 0)
-        if len(gain) and gain.max() > best[0]:
-            k = int(gain.argmax())
-            best = (int(gain[k]), out, int(target[k]), int(other[k]))
-    gain, out, to, back = best
-    if gain:
-        bins[list(out)] = to
-        if back >= 0:
-            bins[back] = giver
-        fill[giver] -= gain
-        fill[to] += gain
-    return gain > 0
+class Underfull:
+    """The pieces of bins that aren't full, looked up by length.
+
+    ``roomiest[n]`` is the most free space of any bin that holds a piece of ``n`` tokens, and of any bin for
+    0; -1 if there is none. Bins that were closed are left out.
+    """
+
+    def __init__(self, lengths: np.ndarray, bins: np.ndarray, capacity: int):
+        self.capacity = capacity
+        self.lengths, self.bins = lengths.tolist(), bins.copy()
+        self.held: list[dict[int, list[int]]] = [{} for _ in range(int(bins.max(initial=-1)) + 1)]
+        self.fill = [0] * len(self.held)
+        for piece, b in enumerate(bins.tolist()):
+            self.held[b].setdefault(self.lengths[piece], []).append(piece)
+            self.fill[b] += self.lengths[piece]
+        self.reopen()
+
+    def reopen(self) -> None:
+        self.roomiest = np.full(self.capacity + 1, -1)
+        self.by_length: dict[int, list[tuple[int, int]]] = {}
+        for b in sorted(range(len(self.fill)), key=self.fill.__getitem__):
+            self.open(b)
+
+    def open(self, b: int) -> None:
+        """Lists a bin under 0 and each length it holds, in the order of fills, unless it is empty or full."""
+        if 0 < self.fill[b] < self.capacity:
+            for n in (0, *self.held[b]):
+                bisect.insort(self.by_length.setdefault(n, []), (self.fill[b], b))
+                self.roomiest[n] = self.capacity - self.by_length[n][0][0]
+
+    def close(self, b: int) -> None:
+        for n in (0, *self.held[b]):
+            listed = self.by_length[n]
+            del listed[bisect.bisect_left(listed, (self.fill[b], b))]
+            self.roomiest[n] = self.capacity - listed[0][0] if listed else -1
+
+    def move(self, length: int, source: int, target: int) -> None:
+        piece = self.held[source][length].pop()
+        if not self.held[source][length]:
+            del self.held[source][length]
+        self.held[target].setdefault(length, []).append(piece)
+        self.bins[piece] = target
+        self.fill[source] -= length
+        self.fill[target] += length
+
+    def exchange(self, giver: int) -> bool:
+        """The exchange that takes most tokens out of a closed bin; False if there is none.
+
+        One or two pieces leave for an open bin, and at most one shorter than them comes back.
+        """
+        own = self.held[giver]
+        out = [(n,) for n in own] + list(itertools.combinations(own, 2)) + [(n, n) for n, pieces in own.items() if len(pieces) > 1]
+        if not out:
+            return False
+        given = np.array([sum(o) for o in out])
+        # The most tokens that can leave if a piece of up to so many comes back; -1 marks lengths that no bin has.
+        reach = np.maximum.accumulate(np.where(self.roomiest >= 0, self.roomiest + np.arange(self.capacity + 1), -1))
+        back = np.searchsorted(reach, given)
+        gain = given - back
+        best = int(gain.argmax())
+        if gain[best] <= 0 or back[best] > self.capacity:
+            return False
+        returned = int(back[best])
+        # The fullest bin that has room, so that more is left where there is more.
+        listed = self.by_length[returned]
+        target = listed[bisect.bisect_right(listed, (self.capacity - int(gain[best]), len(self.fill))) - 1][1]
+        self.close(target)
+        if returned:
+            self.move(returned, target, giver)
+        for n in out[best]:
+            self.move(n, giver, target)
+        self.open(target)
+        return True
 
 
 def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Local search that empties bins by moving and swapping pieces between underfull ones.
 
-    The emptiest bin that can gives to others: a piece moves, or is exchanged for a shorter one, or
-    two pieces are exchanged for one shorter than both together. Each exchange raises the sum of
-    squared fills, so the search ends: when the bins are as few as the tokens allow, when the free
-    space elsewhere can't take in the emptiest bin, or when no exchange is left.
+    The emptiest bin gives to the others: a piece moves, or is exchanged for a shorter one, or two pieces
+    are exchanged for one shorter than both together. Where it gets stuck the next emptiest gives, which
+    makes room for the first again. Bins that have given take nothing until the next round, so each
+    exchange fills a fuller bin and raises the sum of squared fills. The search ends when the bins
+    are as few as the tokens allow, or after ``IDLE_ROUNDS`` in which the emptiest stayed.
     """
-    bins = bins.copy()
-    fill = np.bincount(bins, lengths).astype(np.int64)
+    found = Underfull(lengths, bins, capacity)
     fewest = -(-int(lengths.sum()) // capacity)
-    while np.count_nonzero(fill) > fewest:
-        underfull = np.flatnonzero((fill > 0) & (fill < capacity))
-        underfull = underfull[np.argsort(fill[underfull], kind="stable")]
-        if (capacity - fill[underfull[1:]]).sum() < fill[underfull[0]]:
-            break
-        if not any(exchange(lengths, bins, fill, capacity, int(giver)) for giver in underfull):
-            break
-    return bins
+    idle = 0
+    while sum(n > 0 for n in found.fill) > fewest and idle < IDLE_ROUNDS:
+        found.reopen()
+        emptiest = giver = found.by_length[0][0][1]
+        found.close(giver)
+        while found.fill[emptiest]:
+            if found.exchange(emptiest) or found.exchange(giver):
+                continue
+            if found.roomiest[0] <= 0:
+                break
+            giver = found.by_length[0][0][1]
+            found.close(giver)
+        idle = idle + 1 if found.fill[emptiest] else 0
+    return found.bins
 
 
 def pack(pieces: DataFrame, length: int = 4096, group_pieces: int = GROUP_PIECES) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from pitchyard import storage
+from pitchyard.llm.tasks import in_tasks
 from pitchyard.llm.words import byte_class
 
 #: Rules are learnt from about so many labelled documents at most, chosen by a hash of their ids.
@@ -67,7 +68,7 @@ def statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             yield pa.record_batch([batch[0], *(pa.array(c) for c in table.T)], names=["doc_id", *STATISTICS])
 
     schema = ", ".join(["doc_id long", *(f"{s} double" for s in STATISTICS)])
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(measured, schema)
+    return in_tasks(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), measured, schema)
 
 
 def applies(rule: Rule) -> Column:

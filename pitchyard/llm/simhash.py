@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 
 from pitchyard import storage
 from pitchyard.llm.components import connected_components
+from pitchyard.llm.tasks import in_tasks
 
 HASH_SEED = 42
 #: Fingerprints compared with each other at once. A larger group is cut into parts that meet in pairs.
 CELL_ROWS = 4096
+#: Blocks of bits that two fingerprints must share to be compared.
+SHARED_BLOCKS = 3
 BITS = np.arange(64, dtype=np.uint64)
 
 
@@ -48,7 +52,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
             found = pa.array([fingerprint(t.as_py(), shingle_words) for t in batch[1]], pa.int64())
             yield pa.record_batch([batch[0], found], names=["doc_id", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(hashed, "doc_id long, fingerprint long")
+    return in_tasks(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), hashed, "doc_id long, fingerprint long")
 
 
 def near(values: np.ndarray, radius: int) -> np.ndarray:
@@ -115,16 +119,19 @@ def groups(linked: np.ndarray) -> Iterator[np.ndarray]:
 def fingerprint_links(distinct: DataFrame, max_bits: int = 3, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` of each other.
 
-    Two such fingerprints agree in at least one of ``max_bits + 1`` bands of bits, so only fingerprints
-    that share a band are compared. A band value shared by more than ``cell_rows`` fingerprints is cut
+    The bits are cut into ``max_bits + 3`` blocks. Two such fingerprints agree in at least three of them, so only
+    fingerprints that share the values of some three blocks are compared. With 32 of 64 bits equal, few unlike ones
+    are, also among billions. Values shared by more than ``cell_rows`` fingerprints are cut
     into parts, and each pair of parts is compared in its own cell. A cell gives each connected
     group's links to its smallest member, not all its pairs.
     """
-    bands = max_bits + 1
-    edges = [64 * i // bands for i in range(bands + 1)]
+    blocks = max_bits + SHARED_BLOCKS
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    masks = [((1 << b) - (1 << a)) for a, b in itertools.pairwise(edges)]
+    shared_bits = [sum(chosen) for chosen in itertools.combinations(masks, SHARED_BLOCKS)]
     keys = [
-        F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("fingerprint", a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("value"))
-        for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+        F.struct(F.lit(i).alias("band"), F.col("fingerprint").bitwiseAND(F.lit(mask - (mask >> 63 << 64))).alias("value"))
+        for i, mask in enumerate(shared_bits)
     ]
     banded = distinct.select("fingerprint", F.inline(F.array(*keys)))
     shared = banded.groupBy("band", "value").count().where("count > 1")
@@ -155,7 +162,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 3, cell_rows: int = C
                     ends = np.array(pairs, np.uint64).view(np.int64)
                     yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
-    return cells.mapInArrow(compare, "a long, b long")
+    return in_tasks(cells, compare, "a long, b long")
 
 
 def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:

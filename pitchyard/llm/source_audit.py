@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pitchyard import storage
+from pitchyard.llm.tasks import in_tasks
 from pitchyard.operators.joins import stored_broadcast
 
 #: A term must be in so many documents of a language.
@@ -57,7 +58,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                     yield from counts()
         yield from counts()
 
-    return docs.select("lang", "source", "text").mapInArrow(counted, COUNT_SCHEMA).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    return in_tasks(docs.select("lang", "source", "text"), counted, COUNT_SCHEMA).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:

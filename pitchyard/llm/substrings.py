@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchyard import storage
+from pitchyard.llm.tasks import in_tasks
 from pitchyard.llm.words import NOT_SPACE, Runs, Words, slices
 
 #: Words in an anchor. Each passage of the sought length has one that its own words alone select.
@@ -69,7 +70,7 @@ def spans(docs: DataFrame, n_words: int) -> DataFrame:
                 columns = [keys[row + s.text], (s.first - s.before[s.text]).astype(np.int32), s.windows.astype(np.int32), s.anchor.view(np.int64), s.span.view(np.int64)]
                 yield pa.record_batch([pa.array(c) for c in columns], names=["doc_key", "first", "windows", "anchor", "span"])
 
-    return docs.mapInArrow(found, SPAN_SCHEMA)
+    return in_tasks(docs, found, SPAN_SCHEMA)
 
 
 def span_windows(docs: DataFrame, n_words: int) -> DataFrame:
@@ -88,7 +89,7 @@ def span_windows(docs: DataFrame, n_words: int) -> DataFrame:
                 columns = [s.anchor.view(np.int64)[span], s.span.view(np.int64)[span], place.astype(np.int32), window.view(np.int64)]
                 yield pa.record_batch([pa.array(c) for c in columns], names=["anchor", "span", "place", "window"])
 
-    return docs.mapInArrow(found, "anchor long, span long, place int, window long")
+    return in_tasks(docs, found, "anchor long, span long, place int, window long")
 
 
 def repeated_spans(found: DataFrame, docs: DataFrame, n_words: int) -> DataFrame:
@@ -149,7 +150,7 @@ def remove_repeats(docs: DataFrame, n_words: int = 35, id_col: str = "doc_id", t
             columns = [pa.array([r[i] for r in result], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.string()])]
             yield pa.record_batch([batch[0], *columns], names=["row", "n_words", "n_removed", "kept"])
 
-    return joined.mapInArrow(cut, schema)
+    return in_tasks(joined, cut, schema)
 
 
 def kept_words(text: str | None, spans: list[dict] | None, n_words: int) -> tuple[int, int, str]:

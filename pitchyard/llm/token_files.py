@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pitchyard import storage
+from pitchyard.llm.tasks import in_tasks
+
 #: Bytes of a file that one read takes, a multiple of every id width.
 BLOCK_BYTES = 8 << 20
 BLOCK_SCHEMA = "file string, block long, n long, last_end long, ends array<long>"
@@ -30,7 +33,8 @@ def document_tokens(spark: SparkSession, path: str, separator: int, id_type: str
     A file is ids of the numpy type ``id_type`` without any header; a document ends with ``separator``, which
     isn't counted, or with its file. Two separators in a row have an empty document between them; an empty file has
     none. Files are read in blocks, each in any task. A running maximum and sum over a file's blocks
-    then give each block the end of the last document before it and the number of documents so far.
+    then give each block the end of the last document before it and the number of documents so far; only
+    these totals of the blocks meet in one task, never the documents.
     A file whose size is no multiple of the id width raises an error that names it.
     """
     width = np.dtype(id_type).itemsize
@@ -54,10 +58,12 @@ def document_tokens(spark: SparkSession, path: str, separator: int, id_type: str
             found = {"file": row["file"], "block": row["block"], "n": len(ends), "last_end": int(ends[-1]) if len(ends) else None, "ends": ends}
             yield pa.RecordBatch.from_pylist([found], pa.schema([("file", pa.string()), *((c, pa.int64()) for c in ("block", "n", "last_end")), ("ends", pa.list_(pa.int64()))]))
 
+    scanned = storage.store(in_tasks(blocks, scan, BLOCK_SCHEMA), storage.new_work_dir(spark, "blocks"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    joined = blocks.mapInArrow(scan, BLOCK_SCHEMA).select(
-        "file", "ends", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("documents"), F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before")
-    )
+    totals = scanned.select("file", "block", "n", "last_end").withColumns({
+        "documents": F.coalesce(F.sum("n").over(earlier), F.lit(0)), "end_before": F.coalesce(F.max("last_end").over(earlier), F.lit(-1)),
+    })
+    joined = scanned.select("file", "block", "ends").join(totals.select("file", "block", "documents", "end_before"), ["file", "block"])
     from_ends = F.concat(F.array("end_before"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0))))
     rows = joined.where(F.size("ends") > 0).select("file", "documents", F.posexplode(F.arrays_zip(from_ends.alias("before"), F.col("ends").alias("end"))))
     start = F.col("col.before") + 1

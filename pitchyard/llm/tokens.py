@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 
 import numpy as np
 
-#: Words remembered by each worker process, about 200 bytes each.
+#: Words remembered by each task, about 200 bytes each.
 REMEMBERED_WORDS = 400_000
 #: Plain Latin letters, whose lower-case form and spelling in bytes don't depend on their neighbours, and the marks after them.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
@@ -71,12 +70,6 @@ class TextEncoder:
         return b"".join(map(self.words.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
-@functools.cache
-def encoder(path: str, id_type: str = "<u4") -> TextEncoder:
-    """This process's encoder for a tokenizer file."""
-    return TextEncoder(path, id_type)
-
-
 def word_tokenizer(folder: str | None = None) -> str:
     """Path of the lower-casing word tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

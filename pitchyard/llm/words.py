@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once, which bounds the memory that a very long text takes.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 #: Texts handled together: a slice of a batch has about so many bytes.
 SLICE_BYTES = 4_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -81,19 +81,19 @@ class Runs:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
 
 
-def slices(texts: pa.Array | list[str | None], lower: bool = False, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts as UTF-8 in slices of about ``max_bytes``, each with its first row's number; null is empty.
+def slices(texts: Iterable[pa.Scalar | str | None], lower: bool = False, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts as UTF-8 in slices of at most ``max_bytes``, each with its first row's number; null is empty.
 
-    ``lower`` lower-cases A-Z only.
+    A longer text has a slice to itself. ``lower`` lower-cases A-Z only.
     """
     held: list[bytes] = []
     first = size = 0
     for i, text in enumerate(texts):
         raw = ((text.as_py() if isinstance(text, pa.Scalar) else text) or "").encode()
+        if held and size + len(raw) > max_bytes:
+            yield first, held
+            held, first, size = [], i, 0
         held.append(raw.lower() if lower else raw)
         size += len(raw)
-        if size >= max_bytes:
-            yield first, held
-            held, first, size = [], i + 1, 0
     if held:
         yield first, held

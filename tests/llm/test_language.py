@@ -38,3 +38,14 @@ def test_nothing_to_learn_from_or_to_judge(spark):
     model = language.learn(empty.select("lang", "text"))
     assert language.identify(empty, model).count() == 0
     assert language.identify(spark.createDataFrame([(1, "words")], "doc_id long, text string"), model).first().lang_pred == "und"
+
+
+def test_a_long_text_is_judged_in_parts_as_in_one(monkeypatch):
+    text = " ".join(f"wört{i % 97} und {i}" for i in range(500)).encode()
+    table = np.random.default_rng(1).normal(size=(3, language.BUCKETS)).astype(np.float32)
+    whole, before = language.word_likelihoods([text], table)
+    monkeypatch.setattr(language, "SLICE_BYTES", 100)
+    parts = language.parts(text)
+    assert b"".join(parts) == text and max(map(len, parts)) <= 100 and b"".join(language.parts(b"x" * 250)) == b"x" * 250
+    got, edges = language.word_likelihoods([text], table)
+    assert list(edges) == list(before) and np.allclose(got, whole, atol=1e-4)
