@@ -17,6 +17,8 @@ from pitchyard.llm.words import LETTERS_AND_DIGITS, Words, slices
 
 #: Phrases searched for at once; they are sent to every task, about 100 bytes each.
 PHRASES_AT_ONCE = 100_000
+#: How far from its place a word may stand in a near match of the query.
+NEAR_WORDS = 2
 SEGMENT = pa.schema([("segment", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("first_word", pa.binary()), ("terms", pa.binary()), ("ends", pa.binary()), ("postings", pa.binary())])
 SEGMENT_SCHEMA = "segment long, doc_ids array<long>, first_word binary, terms binary, ends binary, postings binary"
 MATCH_SCHEMA = "segment long, place int, doc_id long, n_words long, n_hit long, n_near long, hits array<struct<first:int,last:int>>, items array<string>"
@@ -50,12 +52,21 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return in_tasks(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")), segments, SEGMENT_SCHEMA)
 
 
-def phrases(items: Iterator[tuple[str, str]], n_words: int) -> Iterator[tuple[str, np.ndarray]]:
-    """(item, term hashes) of every run of ``n_words`` words of each item; all words of a shorter one."""
-    for item, text in items:
-        hashes = Words([(text or "").encode().lower()], LETTERS_AND_DIGITS).hash
-        for i in range(max(1, len(hashes) - n_words + 1) if len(hashes) else 0):
-            yield item, hashes[i : i + n_words]
+def phrases(benchmark: DataFrame, n_words: int) -> DataFrame:
+    """(item, terms) of every run of ``n_words`` words of ``benchmark`` (item_id, text); all words of a shorter item.
+
+    ``terms`` has the eight-byte hashes of the words in a row. Equal phrases of one item count once.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch[0].to_pylist(), batch[1], strict=True):
+                hashes = Words([(text.as_py() or "").encode().lower()], LETTERS_AND_DIGITS).hash
+                runs = {hashes[i : i + n_words].tobytes() for i in range(max(1, len(hashes) - n_words + 1))} - {b""}
+                yield pa.record_batch([pa.array([item] * len(runs), pa.string()), pa.array(sorted(runs), pa.binary())], names=["item", "terms"])
+
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.col("text").cast("string"))
+    return in_tasks(items, cut, "item string, terms binary").distinct()
 
 
 class Segment:
@@ -69,52 +80,64 @@ class Segment:
         self.postings = np.frombuffer(row["postings"], "<i4")
 
     def find(self, terms: np.ndarray, slop: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(phrase number, first words, whether exact) for each row of ``terms`` that occurs in one document.
+        """(phrase number, first words, documents with near matches only) for each row of ``terms`` found in a document.
 
         The rarest term's postings, less its place in the phrase, are the possible starts. The other
-        terms' lists, rarest first, keep those starts at which the term stands in its place, or at
-        most ``slop`` words from it.
+        terms' lists, rarest first, keep those starts at which the term stands in its place.
         """
         if not len(self.terms):
             return
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         counts = np.where(self.terms[at] == terms, self.ends[at + 1] - self.ends[at], 0)
         for i in np.flatnonzero(counts.all(axis=1)):
-            starts, exact = None, None
-            for place in np.argsort(counts[i], kind="stable"):
-                listed = self.postings[self.ends[at[i, place]] : self.ends[at[i, place] + 1]] - place
-                if starts is None:
-                    starts, exact = listed, np.ones(len(listed), bool)
-                    inside = self.document(starts) == self.document(starts + terms.shape[1] - 1)
-                    keep = inside & (starts >= 0)
-                else:
-                    near = np.searchsorted(listed, starts - slop)
-                    keep = listed[np.minimum(near, len(listed) - 1)] - starts
-                    keep = (near < len(listed)) & (keep <= slop)
-                    here = np.minimum(np.searchsorted(listed, starts), len(listed) - 1)
-                    exact &= listed[here] == starts
-                starts, exact = starts[keep], exact[keep]
+            order = np.argsort(counts[i], kind="stable")
+            lists = [(int(place), self.postings[self.ends[at[i, place]] : self.ends[at[i, place] + 1]]) for place in order]
+            starts = lists[0][1] - lists[0][0]
+            starts = starts[(starts >= 0) & (self.document(starts) == self.document(starts + len(order) - 1))]
+            for place, listed in lists[1:]:
                 if not len(starts):
                     break
-            if len(starts):
-                yield int(i), starts, exact
+                here = np.minimum(np.searchsorted(listed, starts + place), len(listed) - 1)
+                starts = starts[listed[here] == starts + place]
+            near = np.setdiff1d(self.near_documents(lists, slop), self.document(starts)) if slop else starts[:0]
+            if len(starts) or len(near):
+                yield int(i), starts, near
+
+    def near_documents(self, lists: list[tuple[int, np.ndarray]], slop: int) -> np.ndarray:
+        """The documents that have each word of a phrase at most ``slop`` words from its place, for some start of the phrase.
+
+        ``lists`` has each word's place and postings, rarest first. The start may lie outside the document.
+        """
+        place, listed = lists[0]
+        documents = self.document(listed)
+        starts = np.add.outer(listed - place, np.arange(-slop, slop + 1)).ravel()
+        documents = np.repeat(documents, 2 * slop + 1)
+        for place, listed in lists[1:]:
+            if not len(starts):
+                break
+            first = np.maximum(starts + place - slop, self.first_word[documents])
+            last = np.minimum(starts + place + slop, self.first_word[documents + 1] - 1)
+            found = listed[np.minimum(np.searchsorted(listed, first), len(listed) - 1)]
+            keep = (found >= first) & (found <= last)
+            starts, documents = starts[keep], documents[keep]
+        return np.unique(documents)
 
     def document(self, word: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first_word, word, side="right") - 1
 
 
-def search(index: DataFrame, wanted: list[tuple[str, np.ndarray]], slop: int = 0) -> DataFrame:
+def search(index: DataFrame, wanted: pa.Table, slop: int = 0) -> DataFrame:
     """Every document of ``index`` (by segment and place there) with its words inside ``wanted`` phrases and the items they come from.
 
     ``n_hit`` counts words inside exact occurrences and ``hits`` lists those stretches (word numbers,
-    last included). With a ``slop``, ``n_near`` counts occurrences whose words stand up to so many
-    places from theirs.
+    last included). ``n_near`` counts the phrases that the document has only nearly: each word at most ``slop``
+    words from its place.
     """
-    names = [name for name, _ in wanted]
+    names, terms = wanted["item"].to_pylist(), wanted["terms"].to_pylist()
     by_length = []
-    for n in sorted({len(p) for _, p in wanted}):
-        rows = [i for i, (_, p) in enumerate(wanted) if len(p) == n]
-        by_length.append((np.array(rows), np.stack([wanted[i][1] for i in rows])))
+    for n in sorted({len(t) for t in terms}):
+        rows = [i for i, t in enumerate(terms) if len(t) == n]
+        by_length.append((np.array(rows), np.frombuffer(b"".join(terms[i] for i in rows), np.uint64).reshape(len(rows), -1)))
     sent = index.sparkSession.sparkContext.broadcast((names, by_length))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +148,8 @@ def search(index: DataFrame, wanted: list[tuple[str, np.ndarray]], slop: int = 0
             items: dict[int, set[str]] = {}
             n_near = np.zeros(len(part.doc_ids), np.int64)
             for numbers, terms in by_length:
-                for i, starts, exact in part.find(terms, slop):
-                    np.add.at(n_near, part.document(starts[~exact]), 1)
-                    starts = starts[exact]
+                for i, starts, near in part.find(terms, slop):
+                    n_near[near] += 1
                     np.add.at(covered, starts, 1)
                     np.add.at(covered, starts + terms.shape[1], -1)
                     for doc in np.unique(part.document(starts)).tolist():
@@ -152,18 +174,18 @@ def benchmark_matches(
     """Every row of ``docs`` (doc_id, text) with what it has of ``benchmark`` (item_id, text).
 
     A phrase is a run of ``n_words`` words of an item, or a whole shorter item. Returns doc_id,
-    n_words, n_hit (words inside exact occurrences), n_near (occurrences with words up to ``slop``
+    n_words, n_hit (words inside exact occurrences), n_near (phrases that it has only with words up to ``slop``
     places off), hits (stretches of words) and items (ids as strings, sorted). Null and empty texts
     have no words and match nothing; a null item_id counts as an empty string; items that share an id
-    count as one. The benchmark is read in blocks of phrases, each searched for in the stored index.
+    count as one. Phrases are cut in Spark tasks and searched for in the stored index in blocks
+    of about ``phrases_at_once``.
     """
     spark = docs.sparkSession
     index = storage.store(build_index(docs), storage.new_work_dir(spark, "index"))
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.col("text").cast("string"))
-    wanted = phrases((tuple(r) for r in items.toLocalIterator()), n_words)
-    found = [search(index, list(itertools.islice(wanted, phrases_at_once)), slop)]
-    while block := list(itertools.islice(wanted, phrases_at_once)):
-        found.append(search(index, block, slop))
+    wanted = storage.store(phrases(benchmark, n_words), storage.new_work_dir(spark, "phrases"))
+    blocks = max(1, -(-wanted.count() // phrases_at_once))
+    block = F.pmod(F.xxhash64("item", "terms"), F.lit(blocks))
+    found = [search(index, wanted.where(block == i).toArrow(), slop) for i in range(blocks)]
     if len(found) > 1:
         stored = [storage.store(f, storage.new_work_dir(spark, "matches")) for f in found]
         together = stored[0]
@@ -180,6 +202,7 @@ def benchmark_matches(
 def benchmark_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which ``documents`` contain 10-word passages of ``benchmark``, and of which items."""
     docs, benchmark = (spark.read.parquet(f"{tables_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    found = benchmark_matches(docs, benchmark, slop=NEAR_WORDS)
     items = F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")
     n_items = F.size("items").cast("long").alias("n_items")
-    return benchmark_matches(docs, benchmark).select("doc_id", "n_words", "n_hit", n_items, items, (F.col("n_hit") > 0).alias("contaminated"))
+    return found.select("doc_id", "n_words", "n_hit", n_items, items, (F.col("n_hit") > 0).alias("contaminated"), "n_near")

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -58,11 +59,24 @@ def test_same_as_comparing_every_position(spark, at_once):
     assert all(sum(h["last"] - h["first"] + 1 for h in r.hits) >= r.n_hit for r in got)
 
 
-def test_words_slightly_out_of_place_are_near_matches(spark):
-    docs = spark.createDataFrame([(1, "one big two three four"), (2, "one two three four"), (3, "four three two one x x")], "doc_id long, text string")
-    benchmark = spark.createDataFrame([(1, "one two three four")], "item_id int, text string")
-    got = {r.doc_id: (r.n_hit, r.n_near) for r in decontamination.benchmark_matches(docs, benchmark, slop=1).collect()}
-    assert got == {1: (0, 1), 2: (4, 0), 3: (0, 0)}
+def nearly(text, phrase, slop):
+    """Whether each word of a phrase stands at most ``slop`` words from its place, for any start."""
+    own = words(text)
+    return any(all(phrase[i] in own[max(0, start + i - slop) : max(0, start + i + slop + 1)] for i in range(len(phrase))) for start in range(-len(phrase), len(own) + 1))
+
+
+@pytest.mark.parametrize("slop", [1, 2])
+def test_near_matches_as_when_trying_every_start(spark, slop):
+    rng = random.Random(slop)
+    phrase = ["one", "two", "three", "four"]
+    texts = ["one big two three four", "one two three four", "two one three four", "four three two one x x", "one two three", ""]
+    texts += [" ".join(rng.choices([*phrase, "x", "y"], k=rng.randrange(3, 12))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, " ".join(phrase))], "item_id int, text string")
+    got = {r.doc_id: (r.n_hit > 0, r.n_near) for r in decontamination.benchmark_matches(docs, benchmark, slop=slop).collect()}
+    exact = [expected(t, [(1, " ".join(phrase))])[1] > 0 for t in texts]
+    assert got == {i: (exact[i], int(nearly(t, phrase, slop) and not exact[i])) for i, t in enumerate(texts)}
+    assert got[2] == (False, 1)
 
 
 def test_empty_tables(spark):

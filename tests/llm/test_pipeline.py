@@ -49,6 +49,14 @@ def test_whole_run_packs_what_is_left(spark, tables):
     assert got.select("doc_id").distinct().count() == 43 and {"sequence_id", "offset", "length"} <= set(got.columns)
 
 
+def test_other_columns_may_have_any_names(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    names = ["key", "other_key", "row", "row_key", "n_removed", "kept", "component_id", "fingerprint", "lang_pred", "score", "n_hit", "segment"]
+    more = docs.selectExpr("*", *[f"doc_id AS {n}" for n in names])
+    for _, stage in pipeline.STAGES[:4]:
+        assert sorted(stage(spark, more, tables).select(docs.columns).collect(), key=str) == sorted(stage(spark, docs, tables).collect(), key=str)
+
+
 def test_no_documents(spark, tables, scratch_dir):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in pipeline.STAGES:
