@@ -7,7 +7,7 @@ equal in both are copies, of which the second stage keeps one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchyard import storage
@@ -18,9 +18,13 @@ from pitchyard.llm.tokens import word_tokenizer
 MAIN_LANGUAGE_SHARE = 0.3
 
 
-def row_key() -> Column:
-    """What tells rows apart."""
-    return F.xxhash64("doc_id", "text")
+def keyed(docs: DataFrame) -> DataFrame:
+    """``row`` (each row as a struct, so that its columns may have any names) and what tells rows apart.
+
+    Operators take ``key``. Rows are copies only if ``other_key`` is equal too, since among billions some keys are by chance.
+    """
+    key, other_key = F.xxhash64("doc_id", "text"), F.xxhash64("text", "doc_id", F.lit(1))
+    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key.alias("key"), other_key.alias("other_key"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,26 +36,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates (3-word shingles, at most 3 differing bits)."""
-    found = simhash.near_duplicates(docs.select(row_key().alias("row_key"), "text"), shingle_words=3, max_bits=3, id_col="row_key")
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    rows = keyed(docs)
+    found = simhash.near_duplicates(rows.select("key", "row.text"), shingle_words=3, max_bits=3, id_col="key")
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key", "other_key"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages of 35 or more words that occur elsewhere too, and drops documents of which nothing is left."""
-    found = substrings.remove_repeats(docs)
+    found = substrings.remove_repeats(docs).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    cut = found.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))).select("row.*", text.alias("left_text"), "n_removed")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("left_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut.withColumns({"text": F.col("left_text"), "n_chars": n_chars}).select(docs.columns)
+    n_chars = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    changed = {"text": text, "n_chars": n_chars}
+    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that contain ten consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.benchmark_matches(docs.select(row_key().alias("doc_id"), "text"), benchmark)
-    hit = storage.store(found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")).distinct(), storage.new_work_dir(spark, "contaminated"))
-    return docs.withColumn("row_key", row_key()).join(hit, "row_key", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    found = decontamination.benchmark_matches(rows.select(F.col("key").alias("doc_id"), "row.text"), benchmark)
+    hit = storage.store(found.where("n_hit > 0").select(F.col("doc_id").alias("key")).distinct(), storage.new_work_dir(spark, "contaminated"))
+    return rows.join(hit, "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
