@@ -36,3 +36,19 @@ def create_empty(spark: SparkSession, path: str) -> None:
 def remove(spark: SparkSession, folder: str) -> None:
     store, place = _at(spark, folder)
     store.delete(place, True)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    store, place = _at(spark, path)
+    return store.getFileStatus(place).getLen()
+
+
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first ``n_bytes`` of a file, unpacked if its name says that it is compressed."""
+    store, place = _at(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(place)
+    stream = store.open(place)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
+    finally:
+        stream.close()

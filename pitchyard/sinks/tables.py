@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from pitchyard.files import exists, rename
+from pitchyard.files import exists, list_names, rename
 
 
 def is_path(target: str) -> bool:
@@ -35,19 +35,44 @@ def table_location(spark: SparkSession, name: str) -> str:
     return details.first().data_type.rstrip("/")
 
 
+def beside(folder: str, label: str) -> str:
+    """A name next to ``folder``; next to a partition's folder it starts with a dot, so that readers of the table pass over it."""
+    parent, _, name = folder.rpartition("/")
+    return f"{parent}/{'.' if '=' in name else ''}{name}-{label}"
+
+
+def recover(spark: SparkSession, target: str) -> None:
+    """Puts a target's earlier version back if a run stopped after moving it aside and before its new files took its place.
+
+    Only such a run leaves both of its folders behind.
+    """
+    folder = target.rstrip("/") if is_path(target) else table_location(spark, target) if spark.catalog.tableExists(target) else ""
+    parent, _, name = folder.rpartition("/")
+    if not folder or exists(spark, folder) or not exists(spark, parent):
+        return
+    names = set(list_names(spark, parent))
+    before, new = (beside(folder, label).rpartition("/")[2] for label in ("before-", "new-"))
+    for run in [n.removeprefix(before) for n in names if n.startswith(before)]:
+        if new + run in names:
+            rename(spark, beside(folder, f"before-{run}"), folder)
+            return
+
+
 def publish_all(tables: dict[str, DataFrame]) -> None:
     """Replace the contents of several targets, storage paths (Parquet) or catalog tables: all or none.
 
     Every table's new files are first written beside its present ones, so a failed write changes
     nothing. Then folders change names: the present one steps aside as ``<folder>-before-<id>`` and the
     new one takes its place. If a change of names fails, those already made are taken back. Earlier versions stay
-    where they stepped aside until their owner removes them. A catalog table keeps its
+    where they stepped aside until their owner removes them. A run that was stopped between two changes of names
+    is mended by the next, see :func:`recover`. A catalog table keeps its
     definition; columns are bound by name and cast to its types.
     """
     run = uuid.uuid4().hex
     folders: dict[str, str] = {}
     for target, df in tables.items():
         spark = df.sparkSession
+        recover(spark, target)
         if is_path(target):
             folder, rows, kind = target.rstrip("/"), df, "parquet"
         else:
@@ -56,13 +81,13 @@ def publish_all(tables: dict[str, DataFrame]) -> None:
             folder = table_location(spark, target)
             rows = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spark.table(target).schema])
             kind = spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'Provider'").first().data_type
-        rows.write.format(kind).save(f"{folder}-new-{run}")
+        rows.write.format(kind).save(beside(folder, f"new-{run}"))
         folders[target] = folder
     moved: list[tuple[str, str]] = []
     try:
         for folder in folders.values():
-            steps = [(folder, f"{folder}-before-{run}")] if exists(spark, folder) else []
-            for step in [*steps, (f"{folder}-new-{run}", folder)]:
+            steps = [(folder, beside(folder, f"before-{run}"))] if exists(spark, folder) else []
+            for step in [*steps, (beside(folder, f"new-{run}"), folder)]:
                 rename(spark, *step)
                 moved.append(step)
     except Exception:

@@ -129,3 +129,45 @@ def test_daily_refresh_builds_late_pairs_and_updates_games(spark, sf0001, scratc
         want = R.build_pitches(everything.pitch_log, everything.at_bats, everything.player_names)
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
         assert sorted(r.g_id for r in spark.read.parquet(f"{scratch_dir}/g").collect()) == ["7", "8"]
+
+
+@pytest.mark.parametrize("stop_at", [1, 2, 3, 4])
+def test_a_run_stopped_between_two_renames_can_be_repeated(spark, sf0001, scratch_dir, monkeypatch, stop_at):
+    """The process ends there, so nothing is taken back; the next run finds the folders as they are."""
+    feeds = load_feeds(spark, sf0001)
+    targets = [f"{scratch_dir}/p", f"{scratch_dir}/g"]
+    for target, table in zip(targets, (R.build_pitches(feeds.pitch_log, feeds.at_bats, feeds.player_names), R.build_games(feeds.game_log)), strict=True):
+        table.write.parquet(target)
+    want = spark.read.parquet(targets[0]).count()
+    new = [feeds.pitch_log.limit(5), feeds.at_bats.limit(5), feeds.game_log.limit(5)]
+    made = []
+
+    def stops(spark, source, target, rename=T.rename):
+        if len(made) >= stop_at - 1:
+            made.append(None)
+            raise KeyboardInterrupt
+        made.append(target)
+        rename(spark, source, target)
+
+    monkeypatch.setattr(T, "rename", stops)
+    with pytest.raises(KeyboardInterrupt):
+        R.daily_refresh(feeds, *new, *targets)
+    monkeypatch.undo()
+    assert R.daily_refresh(feeds, *new, *targets).count() == want
+    assert spark.read.parquet(targets[1]).count() == feeds.game_log.count()
+
+
+def test_failed_season_reload_keeps_the_season(spark, sf0001, scratch_dir, monkeypatch):
+    feeds, path = load_feeds(spark, sf0001), f"{scratch_dir}/by-season"
+    R.pitches_with_season(R.build_pitches(feeds.pitch_log, feeds.at_bats, feeds.player_names)).write.partitionBy("season").parquet(path)
+    before = spark.read.parquet(path).groupBy("season").count().collect()
+
+    def broken(*tables, build=R.build_pitches):
+        return build(*tables).withColumn("ab_id", F.when(F.col("ab_id").isNotNull(), F.raise_error(F.lit("broken row"))).otherwise("x"))
+
+    monkeypatch.setattr(R, "build_pitches", broken)
+    with pytest.raises(Exception, match="broken row"):
+        R.reload_season(spark, sf0001, path, 2016)
+    monkeypatch.undo()
+    assert sorted(spark.read.parquet(path).groupBy("season").count().collect()) == sorted(before)
+    assert sorted(R.reload_season(spark, sf0001, path, 2016).groupBy("season").count().collect()) == sorted(before)
