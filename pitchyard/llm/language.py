@@ -18,7 +18,7 @@ from pitchyard.llm.words import FACTOR, byte_class, slices
 BUCKETS = 1 << 14
 UNKNOWN = "und"
 #: Texts are worked on in slices of about so many bytes, at about 50 bytes of memory each, and longer texts in parts.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 SPACE = 0x20
 #: A-Z and a-z stay, as all that isn't ASCII; other bytes become spaces.
 LETTERS = byte_class((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
