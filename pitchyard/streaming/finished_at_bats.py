@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pitchyard.operators.joins import sized_broadcast
+from pitchyard.storage import new_work_dir, store
 from pitchyard.streaming.pitch_stream import pitch_stream
 
 #: An at-bat has ended once the feed is more than so many hours past its latest pitch.
@@ -18,53 +15,33 @@ QUIET_HOURS = 24
 SUMMARY = "ab_id long, n_pitches long, last_pitch_num int, top_speed double, first_at long, last_at long"
 
 
-def summaries_and_late_rows(pitches: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataFrame:
-    """One row per ended at-bat (``late`` false) and one per pitch that came after its at-bat's end (``late`` true).
+def _measured_speed() -> Column:
+    return F.when(F.col("start_speed").between(40.0, 110.0), F.col("start_speed"))
 
-    ``pitches`` is a stream in the order of ``loaded_at``. The state of an at-bat is its summary so far, with a timer
-    for its end; once published, only the fact that it has ended stays. What counts are the rows' receive times, to the
-    millisecond, not how they are cut into batches. A task holds four numbers for each new pitch of an at-bat in a batch.
-    """
-    quiet = quiet_hours * 3_600_000_000
 
-    def follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, number, speed, first, last, ended = state.get if state.exists else (0, None, None, None, None, False)
-
-        def summary() -> pd.DataFrame:
-            return pd.DataFrame({"ab_id": [key[0]], "n_pitches": [n], "last_pitch_num": [number], "top_speed": [speed], "first_at": [first], "last_at": [last], "late": [False]})
-
-        def late(rows: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame({"ab_id": key[0], "n_pitches": 1, "last_pitch_num": rows["pitch_num"], "top_speed": rows["speed"], "first_at": rows["at"], "last_at": rows["at"], "late": True})
-
-        if state.hasTimedOut:
-            state.update((n, number, speed, first, last, True))
-            yield summary()
-        elif ended:
-            yield from map(late, chunks)
-        else:
-            rows = pd.concat(chunks).sort_values("at")
-            times = rows["at"].to_numpy()
-            breaks = np.flatnonzero(np.diff(times, prepend=times[0] if last is None else last) > quiet)
-            own = rows.iloc[: breaks[0] if len(breaks) else len(rows)]
-            if len(own):
-                numbers, speeds = [*own["pitch_num"], number], [*own["speed"], speed]
-                n, first, last = n + len(own), int(own["at"].iloc[0]) if first is None else first, int(own["at"].iloc[-1])
-                number = max(int(v) for v in numbers if v is not None)
-                speed = max((float(v) for v in speeds if v is not None and v == v), default=None)
-            state.update((n, number, speed, first, last, bool(len(breaks))))
-            if len(breaks):
-                yield summary()
-                yield late(rows.iloc[breaks[0] :])
-            else:
-                state.setTimeoutTimestamp((last + quiet) // 1000 - 1)  # the watermark is a millisecond behind the feed
-
-    measured = F.when(F.col("start_speed").between(40.0, 110.0), F.col("start_speed")).alias("speed")
-    # Rows received at the same moment may stand in two files, so the watermark leaves that moment open.
-    timed = pitches.withWatermark("loaded_at", "1 millisecond").select("ab_id", "pitch_num", measured, F.unix_micros("loaded_at").alias("at"), "loaded_at")
-    held = SUMMARY.removeprefix("ab_id long, ") + ", ended boolean"
-    found = timed.groupBy("ab_id").applyInPandasWithState(follow, SUMMARY + ", late boolean", held, "append", GroupStateTimeout.EventTimeTimeout)
-    times = [F.timestamp_micros(f"{t}_at").alias(f"{t}_loaded_at") for t in ("first", "last")]
-    return found.select("ab_id", "n_pitches", "last_pitch_num", "top_speed", *times, "late")
+def stretches(pitches: DataFrame, quiet: int) -> DataFrame:
+    """Pitches summed per at-bat and stretch of ``quiet`` microseconds.
+
+    No at-bat can end inside a stretch, so ends are found between these few rows, however many pitches an at-bat has.
+    """
+    at = F.unix_micros("loaded_at")
+    return pitches.groupBy("ab_id", (at - F.pmod(at, F.lit(quiet))).alias("_stretch")).agg(
+        F.count(F.lit(1)).alias("n_pitches"), F.max("pitch_num").alias("last_pitch_num"), F.max(_measured_speed()).alias("top_speed"),
+        F.min(at).alias("first_at"), F.max(at).alias("last_at"),
+    ).drop("_stretch")
+
+
+def followed(parts: DataFrame, quiet: int) -> DataFrame:
+    """One summary per at-bat up to its first pause of more than ``quiet``; ``late_from`` is the first pitch after it, or NULL."""
+    order = Window.partitionBy("ab_id").orderBy("first_at")
+    pause = F.col("first_at") - F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1)) > quiet
+    marked = parts.withColumn("_pause", F.coalesce(pause, F.lit(False)))
+    marked = marked.withColumn("_late", F.max("_pause").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    own = {"n_pitches": F.sum, "last_pitch_num": F.max, "top_speed": F.max, "first_at": F.min, "last_at": F.max}
+    return marked.groupBy("ab_id").agg(
+        *[of(F.when(~F.col("_late"), F.col(c))).alias(c) for c, of in own.items()],
+        F.min(F.when(F.col("_late"), F.col("first_at"))).alias("late_from"),
+    )
 
 
 def start_finished_at_bats(
@@ -73,17 +50,35 @@ def start_finished_at_bats(
 ) -> StreamingQuery:
     """Write each ended at-bat's summary to ``output``, and pitches that came after the end to ``late_output``.
 
-    State and progress live in ``checkpoint``. Each batch has a folder of its own in both tables, which a repeated
-    batch replaces, so a restart publishes nothing twice.
+    Files land in the order of ``loaded_at``. What counts are the rows' receive times, not how they are cut into batches.
+    Progress lives in ``checkpoint``, with the summaries of at-bats still open after each batch; those that have ended are
+    known from ``output``. Each batch has a folder of its own in all three, which a repeated batch replaces, so a
+    restart publishes nothing twice.
     """
+    quiet = quiet_hours * 3_600_000_000
+    open_at_bats = f"{checkpoint}/open_at_bats"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.where("NOT late").drop("late").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        late = batch.where("late").select("ab_id", F.col("last_pitch_num").alias("pitch_num"), F.col("top_speed").alias("start_speed"), F.col("last_loaded_at").alias("loaded_at"))
-        late.write.mode("overwrite").parquet(f"{late_output}/batch_id={batch_id}")
-        batch.unpersist()
-
-    found = summaries_and_late_rows(pitch_stream(spark, landing, files_per_batch), quiet_hours)
-    writer = found.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+        work = new_work_dir(spark, "finished-at-bats")
+        stretches(batch, quiet).write.parquet(f"{work}/new")
+        new = spark.read.parquet(f"{work}/new")
+        reached = new.agg(F.max("last_at")).first()[0]
+        parts, ended_before = new, spark.createDataFrame([], "ab_id long")
+        if batch_id:
+            named = sized_broadcast(new.select("ab_id").distinct())
+            published = spark.read.schema("ab_id long, batch_id int").parquet(output).where(F.col("batch_id") < batch_id)
+            ended_before = store(published.select("ab_id").join(named, "ab_id", "left_semi"), f"{work}/ended-before")
+            parts = new.join(sized_broadcast(ended_before), "ab_id", "left_anti").unionByName(
+                spark.read.schema(SUMMARY).parquet(f"{open_at_bats}/batch_id={batch_id - 1}")
+            )
+        found = store(followed(parts, quiet), f"{work}/followed")
+        ended = F.col("late_from").isNotNull() | (F.lit(reached) - F.col("last_at") > quiet)
+        times = [F.timestamp_micros(f"{t}_at").alias(f"{t}_loaded_at") for t in ("first", "last")]
+        found.where(ended).select("ab_id", "n_pitches", "last_pitch_num", "top_speed", *times).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        found.where(~F.coalesce(ended, F.lit(False))).drop("late_from").write.mode("overwrite").parquet(f"{open_at_bats}/batch_id={batch_id}")
+        over = found.where("late_from IS NOT NULL").select("ab_id", "late_from").unionByName(ended_before.withColumn("late_from", F.lit(None).cast("long")))
+        late = batch.join(sized_broadcast(over), "ab_id").where(F.col("late_from").isNull() | (F.unix_micros("loaded_at") >= F.col("late_from")))
+        late.select("ab_id", "pitch_num", _measured_speed().alias("start_speed"), "loaded_at").write.mode("overwrite").parquet(f"{late_output}/batch_id={batch_id}")
+
+    writer = pitch_stream(spark, landing, files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from pitchyard import schemas
-from pitchyard.streaming.finished_at_bats import start_finished_at_bats
+from pitchyard.streaming.finished_at_bats import start_finished_at_bats, stretches
 
 START = dt.datetime(2016, 4, 1)
 
@@ -48,3 +48,9 @@ def test_each_at_bat_is_published_once(spark, scratch_dir, files):
     got = spark.read.parquet(f"{scratch_dir}/out").drop("batch_id").collect()
     assert len(got) == len(summaries) and {(*r[:4], hour(r[4]), hour(r[5])) for r in got} == summaries
     assert sorted((r.ab_id, r.pitch_num, hour(r.loaded_at)) for r in spark.read.parquet(f"{scratch_dir}/late").collect()) == late
+
+
+def test_an_at_bat_with_many_pitches_is_followed_as_few_rows(spark):
+    rows = spark.range(50_000).selectExpr("7L AS ab_id", "CAST(id AS INT) AS pitch_num", "90.0D AS start_speed", "timestamp_seconds(1459468800 + id * 5) AS loaded_at")
+    found = stretches(rows, 24 * 3_600_000_000).orderBy("first_at").collect()
+    assert [(r.n_pitches, r.last_pitch_num) for r in found] == [(17280, 17279), (17280, 34559), (15440, 49999)]
