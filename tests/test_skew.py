@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from pitchyard.operators.dedup import already_distinct
+from pitchyard.operators.dedup import already_distinct, distinct_pitches
 from pitchyard.operators.joins import expand_left, hot_keys, join_hot_aware
 from pitchyard.plans.inputs import pitches_with_at_bats
 from pitchyard.sources.raw import load_feeds
@@ -56,3 +56,9 @@ def test_analyses_accept_a_stored_collapsed_feed(spark, sf001, scratch_dir):
     assert "spin_rate#" not in " ".join(
         line for line in plan.optimizedPlan().toString().splitlines() if "Aggregate [" in line
     )
+
+
+def test_distinct_pitches_are_found_after_their_only_shuffle(spark, sf001):
+    found = distinct_pitches(load_feeds(spark, sf001).pitch_log)
+    before_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+    assert len(before_shuffle) == 2 and "Aggregate" in before_shuffle[0] and "Aggregate" not in before_shuffle[1]
