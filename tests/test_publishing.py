@@ -131,6 +131,17 @@ def test_daily_refresh_builds_late_pairs_and_updates_games(spark, sf0001, scratc
         assert sorted(r.g_id for r in spark.read.parquet(f"{scratch_dir}/g").collect()) == ["7", "8"]
 
 
+def test_daily_refresh_keeps_an_at_bat_with_many_pitches_apart(spark, sf0001, scratch_dir):
+    feeds = load_feeds(spark, sf0001)
+    want = R.build_pitches(feeds.pitch_log, feeds.at_bats, feeds.player_names)
+    want.write.parquet(f"{scratch_dir}/p")
+    R.build_games(feeds.game_log).write.parquet(f"{scratch_dir}/g")
+    many = feeds.pitch_log.groupBy("ab_id").count().orderBy(F.desc("count")).first()
+    for new in (feeds.pitch_log.where(F.col("ab_id") == many.ab_id), feeds.pitch_log.where(F.col("ab_id") != many.ab_id)):
+        got = R.daily_refresh(feeds, new, feeds.at_bats.limit(0), feeds.game_log.limit(0), f"{scratch_dir}/p", f"{scratch_dir}/g", hot_key_rows=many["count"])
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 @pytest.mark.parametrize("stop_at", [1, 2, 3, 4])
 def test_a_run_stopped_between_two_renames_can_be_repeated(spark, sf0001, scratch_dir, monkeypatch, stop_at):
     """The process ends there, so nothing is taken back; the next run finds the folders as they are."""
