@@ -21,7 +21,7 @@ from pitchyard.storage import new_work_dir, store
 QUANTILES = [0.001, 0.5, 0.999]
 #: A group's mean counts as if it had so many more rows with the mean of all groups.
 COMMON_ROWS = 5.0
-#: A class's spread counts as if it had so many more rows of ordinary spread, plus this share of noise.
+#: A class's spread counts as if it had so many more rows with the spread of all classes, plus this share of noise.
 SPREAD_ROWS, NOISE = 20.0, 0.03
 #: Profiles of groups hold all class means, so fewer of them fit a broadcast than of other lookup rows.
 PROFILES_BROADCAST_MAX_ROWS = 100_000
@@ -108,8 +108,8 @@ def name_classes(rows: DataFrame, learn: str, label: str, classes: list[str], si
         spread[r["class"], r.pos] = r.total
     n = np.zeros((n_classes, 1, 1))
     n[overall["class"], 0, 0] = overall["n"]
-    one = np.eye(n_values)
-    spread = (spread.reshape(-1, n_values, n_values) + SPREAD_ROWS * one) / (n + SPREAD_ROWS) + NOISE * one
+    spread = spread.reshape(-1, n_values, n_values)
+    spread = (spread + SPREAD_ROWS * spread.sum(axis=0) / n.sum()) / (n + SPREAD_ROWS) + NOISE * np.eye(n_values)
     inverse, size = np.linalg.inv(spread), np.linalg.slogdet(spread)[1]
 
     def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
