@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from pitchyard.operators import dedup
 from pitchyard.operators.dedup import already_distinct, distinct_pitches
 from pitchyard.operators.joins import expand_left, hot_keys, join_hot_aware
 from pitchyard.plans.inputs import pitches_with_at_bats
@@ -62,3 +63,12 @@ def test_distinct_pitches_are_found_after_their_only_shuffle(spark, sf001):
     found = distinct_pitches(load_feeds(spark, sf001).pitch_log)
     before_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Exchange ")
     assert len(before_shuffle) == 2 and "Aggregate" in before_shuffle[0] and "Aggregate" not in before_shuffle[1]
+
+
+def test_no_task_compares_more_pitches_when_there_are_more(spark, sf001, monkeypatch):
+    pitch_log = load_feeds(spark, sf001).pitch_log
+    usual = Counter(map(tuple, distinct_pitches(pitch_log).collect()))
+    monkeypatch.setattr(dedup.gather_equal_rows, "__defaults__", (1_000,))
+    found = distinct_pitches(pitch_log)
+    assert found.rdd.getNumPartitions() == -(-pitch_log.count() // 1_000) > 8
+    assert Counter(map(tuple, found.collect())) == usual
