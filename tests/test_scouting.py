@@ -24,3 +24,9 @@ def test_changes_count_repeated_and_null_rows(spark):
     got = {tuple(r) for r in changed_rows(before, after, "g").collect()}
     assert got == {(1, 3, 4, 2, 1), (3, 1, 0, 0, 1), (4, 0, 1, 1, 0)}
     assert changed_rows(after, after, "g").isEmpty()
+
+
+def test_rows_to_compare_are_shuffled_before_they_are_counted(spark):
+    rows = spark.range(10).selectExpr("id AS g", "id AS v")
+    scanned = changed_rows(rows, rows, "g")._jdf.queryExecution().executedPlan().toString().split("Exchange ")[-1]
+    assert "Union" in scanned and "Aggregate" not in scanned

@@ -68,7 +68,7 @@ def test_distinct_pitches_are_found_after_their_only_shuffle(spark, sf001):
 def test_no_task_compares_more_pitches_when_there_are_more(spark, sf001, monkeypatch):
     pitch_log = load_feeds(spark, sf001).pitch_log
     usual = Counter(map(tuple, distinct_pitches(pitch_log).collect()))
-    monkeypatch.setattr(dedup.gather_equal_rows, "__defaults__", (1_000,))
+    monkeypatch.setattr(dedup.gather_equal_rows, "__defaults__", (1_000, None))
     found = distinct_pitches(pitch_log)
     assert found.rdd.getNumPartitions() == -(-pitch_log.count() // 1_000) > 8
     assert Counter(map(tuple, found.collect())) == usual
