pitch_values: shuffle only the columns it needs

Symptom: pitch_values shuffled six times the size of the pitch feed.
Evidence: Over 2.1M pitches it wrote and read 629 MB of shuffle data. Half of that was whole pitch rows, compared in 40 columns to drop copies though five are used; the rest included four passes over the numbered pitches to pair each with the next.
Fix: Callers can name the columns they need of distinct pitches; two 64-bit hashes then stand for the whole row in the shuffle. Pairs of successive pitches come from one shuffle, which also gives each at-bat's last pitch, and at-bats without a clear order are taken out by a short list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 822 -> 654 s, shuffle 6.52 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.03 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 386 MB; at 6 GB of input CPU 3143 -> 2339 s, shuffle 39.99 -> 18.22 GB, spill 4.41 -> 2.77 GB, read 8.83 -> 6.24 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 765 -> 540 s, shuffle 6.02 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.00 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,13 +52,26 @@ def already_distinct(pitch_log: DataFrame) -> DataFrame:
     return pitch_log.withMetadata("ab_id", _DISTINCT)
 
 
-def distinct_pitches(pitch_log: DataFrame) -> DataFrame:
+def row_hashes(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes that are both equal for equal rows only, but for a chance too small to matter among any number of rows.
+
+    Spark's hashes skip NULLs, so which columns are NULL is hashed too. Otherwise a value could move to another column unnoticed.
+    """
+    values, nulls = [df[c] for c in df.columns], [df[c].isNull() for c in df.columns]
+    return [F.xxhash64(*values, *nulls).alias("_hash"), F.xxhash64(*nulls, *values).alias("_other_hash")]
+
+
+def distinct_pitches(pitch_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct pitch rows, comparing all columns except ``loaded_at`` (which is dropped).
 
     Few pitches are repeated, so rows are shuffled as they are: merging repeats already while scanning would hold
     most rows of a scan task in memory, and hardly shrink the shuffle. They are counted first, which reads no column of a stored feed.
+    A caller that needs only some ``columns`` of each distinct pitch names them; hashes then take the place of the others in the shuffle.
     """
     if pitch_log.schema["ab_id"].metadata == _DISTINCT:
-        return pitch_log.drop("loaded_at", "n_copies")
+        return pitch_log.select(*columns) if columns else pitch_log.drop("loaded_at", "n_copies")
     rows = pitch_log.drop("loaded_at")
-    return gather_equal_rows(rows, pitch_log.count()).distinct()
+    if not columns:
+        return gather_equal_rows(rows, pitch_log.count()).distinct()
+    hashed = rows.select(*columns, *row_hashes(rows))
+    return gather_equal_rows(hashed, pitch_log.count(), columns=["_hash"]).distinct().select(*columns)

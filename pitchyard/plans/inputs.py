@@ -51,9 +51,9 @@ def games_lookup(game_log: DataFrame, columns: list[str]) -> DataFrame:
     return stored_broadcast(current_games(game_log).select(*columns), "games-lookup", GAMES_BROADCAST_MAX_ROWS)
 
 
-def clean_pitches(pitch_log: DataFrame) -> DataFrame:
-    """Distinct pitch rows with ``ptype`` = pitch_type trimmed and upper-cased."""
-    return distinct_pitches(pitch_log).withColumn("ptype", normalized_code("pitch_type"))
+def clean_pitches(pitch_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct pitch rows, or those ``columns`` of them, with ``ptype`` = pitch_type trimmed and upper-cased."""
+    return distinct_pitches(pitch_log, columns).withColumn("ptype", normalized_code("pitch_type"))
 
 
 def per_at_bat(pitch_log: DataFrame, keys: list[str | Column] | None = None, **aggs: Column) -> DataFrame:

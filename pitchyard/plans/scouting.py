@@ -26,15 +26,15 @@ def pitch_values(pitch_log: DataFrame, at_bats: DataFrame) -> DataFrame:
     """
     spark = pitch_log.sparkSession
     here = F.struct("ab_id", "ptype", "b_count", "s_count")
-    numbered = clean_pitches(pitch_log).groupBy("ab_id", "pitch_num").agg(F.count("*").alias("same"), F.max(here).alias("pitch"))
+    pitches = clean_pitches(pitch_log, ["ab_id", "pitch_num", "pitch_type", "b_count", "s_count"])
+    numbered = pitches.groupBy("ab_id", "pitch_num").agg(F.count("*").alias("same"), F.max(here).alias("pitch"))
     numbered = store(numbered, new_work_dir(spark, "numbered-pitches"))
-    ends = numbered.groupBy("ab_id").agg(F.max("same").alias("same"), F.max_by("pitch", "pitch_num").alias("a"))
-    between = successor_pairs(numbered, "ab_id", "pitch_num", "pitch", names=("a", "b"))
-    steps = between.select("a.*", F.struct("b.b_count", "b.s_count").alias("next"))
-    last = ends.select("a.*", F.lit(None).cast(steps.schema["next"].dataType).alias("next"))
-    counted = steps.union(last).groupBy("ab_id", "ptype", "b_count", "s_count", "next").agg(F.count("*").alias("n"))
+    unordered = numbered.where("same > 1").select("ab_id")
+    steps = successor_pairs(numbered, "ab_id", "pitch_num", "pitch", names=("a", "b"), with_last=True)
+    following = F.when(F.col("b").isNotNull(), F.struct("b.b_count", "b.s_count")).alias("next")
+    counted = steps.select("a.*", following).groupBy("ab_id", "ptype", "b_count", "s_count", "next").agg(F.count("*").alias("n"))
     hit = F.coalesce(F.col("ev") == "hit", F.lit(False)).cast("int").alias("hit")
-    known = current_at_bats(at_bats).select("ab_id", "pitcher_id", hit).join(ends.where("same = 1").select("ab_id"), "ab_id")
+    known = current_at_bats(at_bats).select("ab_id", "pitcher_id", hit).join(unordered, "ab_id", "left_anti")
     found = counted.join(known, "ab_id").groupBy("pitcher_id", "ptype", "b_count", "s_count", "next", "hit").agg(F.sum("n").alias("n"))
     found = store(found, new_work_dir(spark, "count-steps"))
     chance = (F.sum(F.col("n") * F.col("hit")) / F.sum("n")).alias("chance")

@@ -72,3 +72,17 @@ def test_no_task_compares_more_pitches_when_there_are_more(spark, sf001, monkeyp
     found = distinct_pitches(pitch_log)
     assert found.rdd.getNumPartitions() == -(-pitch_log.count() // 1_000) > 8
     assert Counter(map(tuple, found.collect())) == usual
+
+
+def test_some_columns_of_distinct_pitches_are_found_without_shuffling_the_others(spark, sf001, monkeypatch):
+    feed = load_feeds(spark, sf001).pitch_log
+    row = feed.first().asDict()
+    # Made up for the test: copies, and rows that differ only in which column holds a value.
+    changes = [{}, {"loaded_at": None}, {"px": 1.5, "pz": None}, {"px": None, "pz": 1.5}, {"px": None, "pz": None}, {"px": 0.0}, {"px": -0.0}, {"code": None}, {"type": None}]
+    pitch_log = feed.unionByName(spark.createDataFrame([row | c for c in changes], feed.schema))
+    columns, gather, shuffled = ["ab_id", "pitch_num", "pitch_type"], dedup.gather_equal_rows, []
+    whole = Counter(map(tuple, distinct_pitches(pitch_log).select(*columns).collect()))
+    monkeypatch.setattr(dedup, "gather_equal_rows", lambda df, *a, **b: shuffled.append(df.columns) or gather(df, *a, **b))
+    assert Counter(map(tuple, distinct_pitches(pitch_log, columns).collect())) == whole
+    assert shuffled == [[*columns, "_hash", "_other_hash"]]
+    assert distinct_pitches(already_distinct(pitch_log), columns).columns == columns
