@@ -50,15 +50,17 @@ def join_at_bats(stream: DataFrame, lookup: DataFrame, landing: str, hot_rows: i
 
     At-bats with many pitches among the files that have landed are looked up in a broadcast table,
     at most one row for each ``hot_rows`` landed pitches. Their pitches pass the shuffle join under made-up negative ids,
-    which spread them over all tasks and match nothing there.
+    which spread them over all tasks and match nothing there. These ids come from a row's place in its file, so only
+    the columns that the caller uses are read.
     """
     spark = stream.sparkSession
     hot = hot_keys(spark.read.schema(schemas.PITCH_LOG).parquet(landing), "ab_id", hot_rows)
     fields = [c for c in lookup.columns if c != "ab_id"]
     found = F.struct(*fields)
     few = store(lookup.join(F.broadcast(hot), "ab_id", "left_semi"), new_work_dir(spark, "hot-at-bats"))
-    marked = stream.join(F.broadcast(few.select(F.col("ab_id").alias("_hot"), found.alias("_few"))), F.col("ab_id") == F.col("_hot"), "left")
-    spread = -1 - F.pmod(F.xxhash64(*stream.columns), F.lit(1 << 30))
+    placed = stream.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    marked = placed.join(F.broadcast(few.select(F.col("ab_id").alias("_hot"), found.alias("_few"))), F.col("ab_id") == F.col("_hot"), "left")
+    spread = -1 - F.pmod("_place", F.lit(1 << 30))
     keyed = marked.withColumn("_key", F.when(F.col("_hot").isNull(), F.col("ab_id")).otherwise(spread))
     joined = keyed.join(lookup.select(F.col("ab_id").alias("_key"), found.alias("_rest")), "_key", "left")
     joined = joined.withColumn("_found", F.coalesce("_few", "_rest")).where("_found IS NOT NULL")

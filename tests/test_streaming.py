@@ -67,6 +67,20 @@ def test_hot_at_bats_give_the_same_rows_as_the_plain_join(spark, sf0001, scratch
     assert found[0] == found[1] and found[0]
 
 
+def test_pitch_counts_read_only_the_columns_they_need(spark, sf0001, scratch_dir):
+    feeds = load_feeds(spark, sf0001)
+    copies = feeds.pitch_log.limit(1).crossJoin(spark.range(200)).drop("id")  # made up for the test: one at-bat with many equal pitches
+    feeds.pitch_log.unionByName(copies).coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    query = S.start_pitch_counts(
+        spark, f"{scratch_dir}/landing", feeds.at_bats, *[f"{scratch_dir}/{d}" for d in ("out", "ckpt", "lookup")], hot_rows=100
+    )
+    query.awaitTermination()
+    assert "ReadSchema: struct<ab_id:bigint,pitch_type:string,_tmp_metadata_row_index:bigint>" in query._jsq.explainInternal(True)
+    got = S.latest_emitted(spark, f"{scratch_dir}/out", ["pitcher_id", "pitch_type"])
+    want = feeds.pitch_log.unionByName(copies).join(current_at_bats(feeds.at_bats), "ab_id").groupBy("pitcher_id", "pitch_type").count()
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_only_late_rows_are_dropped_whatever_dates_are_mistyped(spark, sf0001, scratch_dir):
     """Three arrivals made up for the test: 3 pitches of one day, 2 of a later day with a mistyped game, then late ones."""
     feeds = load_feeds(spark, sf0001)
