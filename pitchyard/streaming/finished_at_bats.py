@@ -62,13 +62,14 @@ def start_finished_at_bats(
         work = new_work_dir(spark, "finished-at-bats")
         stretches(batch, quiet).write.parquet(f"{work}/new")
         new = spark.read.parquet(f"{work}/new")
-        reached = new.agg(F.max("last_at")).first()[0]
+        # No at-bat is looked up below that has no row in ``new``, so ``n_new`` bounds all three tables that may be broadcast.
+        reached, n_new = new.agg(F.max("last_at"), F.count(F.lit(1))).first()
         parts, ended_before = new, spark.createDataFrame([], "ab_id long")
         if batch_id:
-            named = sized_broadcast(new.select("ab_id").distinct())
+            named = sized_broadcast(new.select("ab_id"), at_most=n_new)
             published = spark.read.schema("ab_id long, batch_id int").parquet(output).where(F.col("batch_id") < batch_id)
             ended_before = store(published.select("ab_id").join(named, "ab_id", "left_semi"), f"{work}/ended-before")
-            parts = new.join(sized_broadcast(ended_before), "ab_id", "left_anti").unionByName(
+            parts = new.join(sized_broadcast(ended_before, at_most=n_new), "ab_id", "left_anti").unionByName(
                 spark.read.schema(SUMMARY).parquet(f"{open_at_bats}/batch_id={batch_id - 1}")
             )
         found = store(followed(parts, quiet), f"{work}/followed")
@@ -77,7 +78,7 @@ def start_finished_at_bats(
         found.where(ended).select("ab_id", "n_pitches", "last_pitch_num", "top_speed", *times).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         found.where(~F.coalesce(ended, F.lit(False))).drop("late_from").write.mode("overwrite").parquet(f"{open_at_bats}/batch_id={batch_id}")
         over = found.where("late_from IS NOT NULL").select("ab_id", "late_from").unionByName(ended_before.withColumn("late_from", F.lit(None).cast("long")))
-        late = batch.join(sized_broadcast(over), "ab_id").where(F.col("late_from").isNull() | (F.unix_micros("loaded_at") >= F.col("late_from")))
+        late = batch.join(sized_broadcast(over, at_most=n_new), "ab_id").where(F.col("late_from").isNull() | (F.unix_micros("loaded_at") >= F.col("late_from")))
         late.select("ab_id", "pitch_num", _measured_speed().alias("start_speed"), "loaded_at").write.mode("overwrite").parquet(f"{late_output}/batch_id={batch_id}")
 
     writer = pitch_stream(spark, landing, files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from pitchyard import schemas
+from pitchyard.operators import joins
 from pitchyard.streaming.finished_at_bats import start_finished_at_bats, stretches
 
 START = dt.datetime(2016, 4, 1)
@@ -50,6 +51,19 @@ def test_each_at_bat_is_published_once(spark, scratch_dir, files):
     assert sorted((r.ab_id, r.pitch_num, hour(r.loaded_at)) for r in spark.read.parquet(f"{scratch_dir}/late").collect()) == late
 
 
+def test_small_batches_are_looked_up_without_counting_them_first(spark, scratch_dir, monkeypatch):
+    """Three at-bats made up for the test; one ends after the first file and gets a late pitch in the second, another within the second."""
+    counted, names = [], [f.name for f in schemas.PITCH_LOG.fields]
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df, *a: counted.append(df) or True)
+    for hours in ([(1, 0), (1, 1), (2, 30)], [(1, 31), (2, 32), (2, 60), (3, 61)]):
+        made = [{"ab_id": k, "loaded_at": START + dt.timedelta(hours=h), "pitch_num": h} for k, h in hours]
+        spark.createDataFrame([tuple(r.get(c) for c in names) for r in made], schemas.PITCH_LOG).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        start_finished_at_bats(spark, *[f"{scratch_dir}/{d}" for d in ("landing", "out", "late", "checkpoint")]).awaitTermination()
+    assert {(r.ab_id, r.n_pitches) for r in spark.read.parquet(f"{scratch_dir}/out").collect()} == {(1, 2), (2, 2)}
+    assert {(r.ab_id, r.pitch_num) for r in spark.read.parquet(f"{scratch_dir}/late").collect()} == {(1, 31), (2, 60)}
+    assert not counted
+
+
 def test_an_at_bat_with_many_pitches_is_followed_as_few_rows(spark):
     rows = spark.range(50_000).selectExpr("7L AS ab_id", "CAST(id AS INT) AS pitch_num", "90.0D AS start_speed", "timestamp_seconds(1459468800 + id * 5) AS loaded_at")
     found = stretches(rows, 24 * 3_600_000_000).orderBy("first_at").collect()
