pitch_values: keep narrow rows in tasks of bounded size

Symptom: Since pitch_values shuffles only the columns it needs, its largest task took more memory on large feeds.
Evidence: Over 20.8M pitches the peak was 772 MB, and 604 MB before the columns were cut. Spark merges shuffle partitions by bytes, so narrower rows meant more rows in a task.
Fix: Narrow rows are dealt out in parts of about 200,000, so the number of tasks grows with the feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 822 -> 654 s, shuffle 6.52 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.03 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 638 -> 386 MB; at 6 GB of input CPU 3143 -> 2339 s, shuffle 39.99 -> 18.22 GB, spill 4.41 -> 2.77 GB, read 8.83 -> 6.24 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 765 -> 540 s, shuffle 6.02 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.00 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -28,15 +28,18 @@ def collapse_copies(
 
 #: About so many different rows are compared by one task, since it keeps them in memory.
 TASK_ROWS = 400_000
+#: The same for tables of few columns, whose rows Spark would gather in large tasks, since it goes by bytes.
+NARROW_TASK_ROWS = 200_000
 
 
-def gather_equal_rows(df: DataFrame, n_rows: int, task_rows: int = TASK_ROWS, columns: list[str] | None = None) -> DataFrame:
+def gather_equal_rows(df: DataFrame, n_rows: int, task_rows: int = TASK_ROWS, columns: list[str] | None = None, *, narrow: bool = False) -> DataFrame:
     """``df``, which has ``n_rows`` rows, with rows that are equal in ``columns`` (all by default) in the same partition.
 
     A large table gets more partitions than the session has set for shuffles, so that a task's memory doesn't grow with the table.
+    A ``narrow`` one, of few columns, always gets a partition for each ``NARROW_TASK_ROWS`` rows.
     """
-    tasks = -(-n_rows // task_rows)
-    large = tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(1, -(-n_rows // (NARROW_TASK_ROWS if narrow else task_rows)))
+    large = narrow or tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(*([tasks] if large else []), *(columns or df.columns))
 
 
@@ -74,4 +77,4 @@ def distinct_pitches(pitch_log: DataFrame, columns: list[str] | None = None) ->
     if not columns:
         return gather_equal_rows(rows, pitch_log.count()).distinct()
     hashed = rows.select(*columns, *row_hashes(rows))
-    return gather_equal_rows(hashed, pitch_log.count(), columns=["_hash"]).distinct().select(*columns)
+    return gather_equal_rows(hashed, pitch_log.count(), columns=["_hash"], narrow=True).distinct().select(*columns)

@@ -30,7 +30,7 @@ def pitch_values(pitch_log: DataFrame, at_bats: DataFrame) -> DataFrame:
     numbered = pitches.groupBy("ab_id", "pitch_num").agg(F.count("*").alias("same"), F.max(here).alias("pitch"))
     numbered = store(numbered, new_work_dir(spark, "numbered-pitches"))
     unordered = numbered.where("same > 1").select("ab_id")
-    steps = successor_pairs(numbered, "ab_id", "pitch_num", "pitch", names=("a", "b"), with_last=True)
+    steps = successor_pairs(numbered, "ab_id", "pitch_num", "pitch", names=("a", "b"), with_last=True, n_rows=numbered.count())
     following = F.when(F.col("b").isNotNull(), F.struct("b.b_count", "b.s_count")).alias("next")
     counted = steps.select("a.*", following).groupBy("ab_id", "ptype", "b_count", "s_count", "next").agg(F.count("*").alias("n"))
     hit = F.coalesce(F.col("ev") == "hit", F.lit(False)).cast("int").alias("hit")

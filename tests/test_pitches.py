@@ -67,10 +67,10 @@ def test_successor_pairs_shuffle_rows_once_and_can_end_with_the_last_row(spark):
     from pitchyard.operators.sequences import successor_pairs
 
     df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 9, "c"), (2, 5, "d")], "k long, n int, v string")
-    pairs = successor_pairs(df, "k", "n", "v", bucket=4, with_last=True)
+    pairs = successor_pairs(df, "k", "n", "v", bucket=4, with_last=True, n_rows=4)
     assert {tuple(r) for r in pairs.collect()} == {("a", "b"), ("b", "c"), ("c", None), ("d", None)}
     rows = spark.range(100).selectExpr("id DIV 10 AS k", "id % 10 AS n", "id AS v")
-    plan = successor_pairs(rows, "k", "n", "v", bucket=4)
+    plan = successor_pairs(rows, "k", "n", "v", bucket=4, n_rows=100)
     plan.collect()
     final = plan._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in final

@@ -86,3 +86,5 @@ def test_some_columns_of_distinct_pitches_are_found_without_shuffling_the_others
     assert Counter(map(tuple, distinct_pitches(pitch_log, columns).collect())) == whole
     assert shuffled == [[*columns, "_hash", "_other_hash"]]
     assert distinct_pitches(already_distinct(pitch_log), columns).columns == columns
+    monkeypatch.setattr(dedup, "NARROW_TASK_ROWS", 1_000)
+    assert distinct_pitches(pitch_log, columns).rdd.getNumPartitions() == -(-pitch_log.count() // 1_000) > 8
